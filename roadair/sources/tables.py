@@ -31,3 +31,17 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of landing JSON files: path, modification time and body."""
     return read_table(spark, data_dir, LANDING_FILES)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of the data folder as a streaming source (a folder of Parquet files, or a single file)."""
+    from roadair.sources.layout import _fs_path
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    fs, hpath = _fs_path(spark, path)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
