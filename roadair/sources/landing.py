@@ -77,8 +77,10 @@ def object_fields(lines: DataFrame) -> DataFrame:
     Columns: ``source_path``, ``field``, ``is_null``, ``is_nested``.
     """
     probe = F.from_json("line", reading_schema(()), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    objects = lines.where(F.col("line").isNotNull()).withColumn("j", probe).where(F.col(f"j.{CORRUPT}").isNull())
-    entries = objects.select("source_path", F.expr("variant_explode_outer(try_parse_json(line))"))
+    objects = (lines.where(F.col("line").isNotNull()).withColumn("j", probe).where(F.col(f"j.{CORRUPT}").isNull())
+               .select("source_path", F.expr("try_parse_json(line)").alias("doc")))
+    spark = lines.sparkSession
+    entries = objects.lateralJoin(spark.tvf.variant_explode_outer(F.col("doc").outer()))
     kind = F.expr("schema_of_variant(value)")
     return (entries.where(F.col("key").isNotNull())
             .select("source_path", F.col("key").alias("field"), F.expr("is_variant_null(value)").alias("is_null"),

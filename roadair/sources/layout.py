@@ -11,6 +11,8 @@ replaces its own earlier output instead of duplicating it.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,13 +97,31 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 
 def append_batch(df: DataFrame, table: str, tag: str) -> None:
-    """Write one micro-batch into its own partition of `table`; a rerun with the same tag replaces it."""
+    """Write one micro-batch into its own partition of `table`; a rerun with the same tag replaces it.
+
+    The partition is named statically, so the overwrite can only ever touch that one batch.
+    """
     spark = df.sparkSession
-    from pyspark.sql import functions as F
-    tagged = df.withColumn(BATCH_COLUMN, F.lit(tag))
-    order = spark.table(table).columns
-    (tagged.select(*order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .insertInto(table))
+    cols = [c for c in spark.table(table).columns if c != BATCH_COLUMN]
+    view = f"batch_{uuid.uuid4().hex}"
+    df.select(*cols).createOrReplaceTempView(view)
+    try:
+        names = ", ".join(f"`{c}`" for c in cols)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH_COLUMN} = '{tag}') SELECT {names} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
 
 
 def batch_tags(spark: SparkSession, table: str) -> list[str]:
