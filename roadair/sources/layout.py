@@ -102,6 +102,7 @@ def append_batch(df: DataFrame, table: str, tag: str) -> None:
     The partition is named statically, so the overwrite can only ever touch that one batch.
     """
     spark = df.sparkSession
+    spark.catalog.refreshTable(table)
     cols = [c for c in spark.table(table).columns if c != BATCH_COLUMN]
     view = f"batch_{uuid.uuid4().hex}"
     df.select(*cols).createOrReplaceTempView(view)

@@ -42,6 +42,8 @@ def save_fields(spark: SparkSession, layout: Layout, fields: list[str]) -> None:
 
 
 def bronze_fields(spark: SparkSession, layout: Layout) -> list[str]:
+    """Reading fields of the bronze table as the catalog holds it now (another session may have widened it)."""
+    spark.catalog.refreshTable(layout.bronze_table)
     cols = spark.table(layout.bronze_table).columns
     skip = set(BRONZE_META) | {CORRUPT, BATCH_COLUMN}
     return [c for c in cols if c not in skip]
