@@ -23,6 +23,7 @@ NUMBER_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\
 TIMESTAMP_TEXT = (r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
                   r"(Z|[+-][0-9]{2}:[0-9]{2})?\s*$")
 BLANK_TEXT = r"^\s*$"
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,10 +36,16 @@ def is_blank(c: Column | str) -> Column:
 
 
 def parse_int(c: Column | str, low: int = INT_MIN, high: int = INT_MAX) -> Column:
-    """Whole number within [low, high] as INT, else NULL ('12.7', '1e2', '' and overflow are NULL)."""
-    c = _col(c)
-    value = F.regexp_extract(c, INT_TEXT, 1).try_cast("decimal(38,0)")
-    return F.when(c.rlike(INT_TEXT) & value.between(low, high), value.cast("int"))
+    """Whole number within [low, high] as INT, else NULL ('12.7', '1e2', '' and overflow are NULL).
+
+    Spark's own text-to-INT conversion accepts exactly an optional sign and
+    ASCII digits with surrounding white space, within the INT range, so no
+    pattern match is needed.
+    """
+    value = _col(c).try_cast("int")
+    if (low, high) == (INT_MIN, INT_MAX):
+        return value
+    return F.when(value.between(low, high), value)
 
 
 def parse_count(c: Column | str) -> Column:
@@ -49,18 +56,27 @@ def parse_count(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """A finite decimal number as DOUBLE, else NULL (empty, junk, NaN and infinities are NULL)."""
     c = _col(c)
-    value = F.regexp_extract(c, NUMBER_TEXT, 1).try_cast("double")
+    value = c.try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(c.rlike(NUMBER_TEXT) & finite, value)
 
 
+def _trimmed(c: Column) -> Column:
+    """Strip surrounding white space (space, tab, line breaks, form feed, vertical tab)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
+
+
 def parse_timestamp(c: Column | str) -> Column:
-    """Event time as TIMESTAMP (UTC instant); text without a zone is read as UTC."""
+    """Event time as TIMESTAMP (UTC instant); text without a zone is read as UTC.
+
+    One pattern match checks the form; the conversion itself is Spark's, with
+    ``Z`` appended when the text names no zone, so the session time zone plays no part.
+    """
     c = _col(c)
-    zone = F.regexp_extract(c, TIMESTAMP_TEXT, 3)
-    text = F.concat(F.regexp_extract(c, TIMESTAMP_TEXT, 1), F.lit("T"), F.regexp_extract(c, TIMESTAMP_TEXT, 2),
-                    F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(c.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp"))
+    text = _trimmed(c)
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    return F.when(c.rlike(TIMESTAMP_TEXT),
+                  F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp"))
 
 
 def event_date(c: Column | str) -> Column:
@@ -69,5 +85,5 @@ def event_date(c: Column | str) -> Column:
     NULL whenever the whole timestamp does not parse.
     """
     c = _col(c)
-    written = F.regexp_extract(c, TIMESTAMP_TEXT, 1).try_cast("date")
+    written = F.substring(_trimmed(c), 1, 10).try_cast("date")
     return F.when(parse_timestamp(c).isNotNull(), written)

@@ -55,17 +55,41 @@ def window_metrics(silver: DataFrame, duration: str = WINDOW, threshold: float =
     aggs = [F.expr(sql).alias(name) for name, sql in metric_sql(threshold).items()]
     if with_sums:
         aggs += [F.expr(CO2_SUM_SQL).alias("co2_sum"), F.expr(CO2_COUNT_SQL).alias("co2_n")]
-    grouped = (silver.where(F.col("event_timestamp").isNotNull())
-               .groupBy(F.col("sensor_id"), F.window("event_timestamp", duration).alias("window"))
-               .agg(*aggs))
-    out = grouped.select("sensor_id", F.col("window.start").alias("window_start"),
-                         F.col("window.end").alias("window_end"), *[a for a in grouped.columns
-                                                                    if a not in ("sensor_id", "window")])
+    names = [a for a in metric_sql(threshold)] + (["co2_sum", "co2_n"] if with_sums else [])
+    if silver.isStreaming:
+        # Streams need the window struct so a watermark can close windows.
+        grouped = (silver.where(F.col("event_timestamp").isNotNull())
+                   .groupBy(F.col("sensor_id"), F.window("event_timestamp", duration).alias("window"))
+                   .agg(*aggs))
+        out = grouped.select("sensor_id", F.col("window.start").alias("window_start"),
+                             F.col("window.end").alias("window_end"), *names)
+    else:
+        # Batch: the window start is plain arithmetic on the event time. Rows without a time form
+        # a NULL group that is dropped after aggregating, so the (costly) parsed event time is
+        # computed once per reading instead of being re-derived inside a pushed-down filter.
+        length = F.expr(f"INTERVAL {duration}")
+        start = window_start(F.col("event_timestamp"), duration).alias("window_start")
+        grouped = silver.groupBy(F.col("sensor_id"), start).agg(*aggs, F.count("event_timestamp").alias("_timed"))
+        out = grouped.where(F.col("_timed") > 0).select(
+            "sensor_id", "window_start", (F.col("window_start") + length).alias("window_end"), *names)
     if updated_at:
         out = out.withColumn("updated_at", F.current_timestamp())
     return out
 
 
+def window_start(ts, duration: str = WINDOW):
+    """Start of the tumbling window holding `ts`, aligned to the Unix epoch (as ``window()`` does)."""
+    us = F.unix_micros(ts)
+    step = F.lit(_duration_micros(duration))
+    return F.timestamp_micros(us - F.pmod(us, step))
+
+
+def _duration_micros(duration: str) -> int:
+    amount, unit = duration.split()
+    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * seconds * 1_000_000
+
+
 def gold_view_sql(silver_table: str, duration: str = WINDOW, threshold: float = CO2_THRESHOLD) -> str:
     """SELECT text for the gold view over a silver table; recomputed on every read."""
     measures = ",\n  ".join(f"{sql} AS {name}" for name, sql in metric_sql(threshold).items())

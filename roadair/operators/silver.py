@@ -84,13 +84,15 @@ def clean_readings(bronze: DataFrame, strict: bool = False, keep: Iterable[str]
 def rejection_reason() -> Column:
     """Why silver drops a bronze row; NULL for rows it keeps. The first matching reason wins."""
     count_raw = F.col("vehicle_count")
+    # Only rows with an invalid count reach the pattern match below.
     value = F.regexp_extract(count_raw, INT_TEXT, 1).try_cast("decimal(38,0)")
     malformed = ~count_raw.rlike(INT_TEXT) | value.isNull() | (value > INT_MAX)
     return (F.when(F.col("_corrupt_record").isNotNull(), "corrupt_line")
             .when(F.col("sensor_id").isNull(), "missing_sensor_id")
             .when(count_raw.isNull(), "missing_count")
+            .when(parse_count(count_raw).isNotNull(), F.lit(None))
             .when(malformed, "malformed_count")
-            .when(parse_count(count_raw).isNull(), "negative_count"))
+            .otherwise("negative_count"))
 
 
 def rejected_readings(bronze: DataFrame) -> DataFrame:
