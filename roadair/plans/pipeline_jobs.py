@@ -133,3 +133,25 @@ def silver_strict_casts(spark: SparkSession, data_dir: str) -> DataFrame:
         written = spark.table(layout.silver_table).count()
         rows.append((mode, error is not None, error, written))
     return spark.createDataFrame(rows, "mode string, failed boolean, error string, silver_rows bigint")
+
+
+def _watermarked(spark: SparkSession, data_dir: str, name: str) -> Layout:
+    from roadair.streaming.watermark import run_watermarked_gold
+    layout = fresh_layout(spark, name)
+    run_watermarked_gold(spark, layout, readings_as_bronze(spark, data_dir), lateness_minutes=10)
+    return layout
+
+
+def gold_streaming_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming gold over the readings, file by file, with ten minutes of allowed lateness."""
+    from roadair.streaming.watermark import gold_stream_table
+    layout = _watermarked(spark, data_dir, "gold_stream")
+    return spark.table(gold_stream_table(layout)).select(*GOLD_COLUMNS)
+
+
+def streaming_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical-CO2 windows as the streaming gold closes them, with the file that closed each."""
+    from roadair.streaming.watermark import alert_table
+    layout = _watermarked(spark, data_dir, "alert_feed")
+    return spark.table(alert_table(layout)).select("sensor_id", "window_start", "window_end", "avg_co2_level",
+                                                   "total_vehicles", "emitted_by")
