@@ -156,3 +156,15 @@ def duplicate_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings silver drops, with the reason (the quarantine job writes these to a table)."""
     return rejected_readings(tables.readings(spark, data_dir))
+
+
+def sensor_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors grouped by the shape of their daily traffic and CO2 profile."""
+    from roadair.operators.models import cluster_profiles
+    return cluster_profiles(silver_all(spark, data_dir))
+
+
+def co2_alert_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the probability that its next five-minute window raises the CO2 alert."""
+    from roadair.operators.models import forecast_alerts
+    return forecast_alerts(gold_all(spark, data_dir))
