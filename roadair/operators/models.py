@@ -63,10 +63,11 @@ def cluster_profiles(silver: DataFrame, k_values=(2, 3, 4, 5), seed: int = 7) ->
     profiles = hourly_profiles(silver).persist()
     features = [f"v{h}" for h in HOURS] + [f"c{h}" for h in HOURS]
     data = VectorAssembler(inputCols=features, outputCol="features").transform(profiles).persist()
-    n = data.count()
+    # More clusters than distinct profiles cannot be fitted; skip such k.
+    distinct_profiles = profiles.select(*features).distinct().count()
     best = None
     for k in k_values:
-        if k >= n:
+        if k >= distinct_profiles:
             break
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
         scored = model.transform(data)
