@@ -30,20 +30,24 @@ def _in_int(c: str, low: int) -> str:
     return f"(CASE WHEN {_int(c)} BETWEEN {low} AND 2147483647 THEN CAST({_int(c)} AS INTEGER) END)"
 
 
-# Silver rows made from bronze readings.
-SILVER_FROM_READINGS_SQL = f"""
+def silver_sql(source: str, extra: str = "") -> str:
+    """Silver rows made from any relation of raw bronze text readings."""
+    return f"""
 SELECT upper(sensor_id) AS sensor_id,
        {_ts('timestamp')} AS event_timestamp,
        {_in_int('vehicle_count', 0)} AS vehicle_count,
        {_num('average_speed_kmh')} AS average_speed_kmh,
        {_in_int('co2_level_ppm', -2147483648)} AS co2_level_ppm,
        CASE WHEN {_ts('timestamp')} IS NOT NULL THEN try_cast(regexp_extract(timestamp, '{_TS}', 1) AS DATE) END
-         AS event_date,
-       humidity_pct, ingested_at, source_file
-FROM readings
+         AS event_date{', ' + extra if extra else ''}
+FROM {source}
 WHERE sensor_id IS NOT NULL AND {_in_int('vehicle_count', 0)} IS NOT NULL
 """
 
+
+# Silver rows made from bronze readings.
+SILVER_FROM_READINGS_SQL = silver_sql("readings", "humidity_pct, ingested_at, source_file")
+
 _SILVER_COLS = "sensor_id, event_timestamp, vehicle_count, average_speed_kmh, co2_level_ppm, event_date"
 
 # Silver history plus silver rows made from readings.
@@ -97,7 +101,7 @@ GROUP BY ALL
 """
 
 
-_GOLD_COLS = ("sensor_id, window_start, window_end, total_vehicles, avg_speed_kmh, avg_co2_level, "
+GOLD_COLUMNS_SQL = _GOLD_COLS = ("sensor_id, window_start, window_end, total_vehicles, avg_speed_kmh, avg_co2_level, "
               "is_critical_co2_alert")
 _CITY = r"^SENSOR_(\S+)_[0-9]+$"
 

@@ -3,6 +3,7 @@
 import json
 import os
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,7 +129,7 @@ def test_pipeline_gold_equals_batch_and_follows_late_rows(spark, scratch):
     gold = medallion.run_pipeline(spark, layout, landing).select(*GOLD_COLUMNS)
     bronze = spark.table(layout.bronze_table)
     batch = window_metrics(clean_readings(bronze).unionByName(history)).select(*GOLD_COLUMNS)
-    assert sorted(gold.collect()) == sorted(batch.collect())
+    assert Counter(map(tuple, gold.collect())) == Counter(map(tuple, batch.collect()))
     porto = [r for r in gold.collect() if r.sensor_id == "SENSOR_PORTO_02"][0]
     assert porto.total_vehicles == 12 and porto.is_critical_co2_alert == 1
     # A reading an hour late revises its window on the next read of the view.
