@@ -7,6 +7,7 @@ saved schema all live there.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +130,9 @@ def silver_strict_casts(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             run_silver(spark, layout, strict=strict, bronze=readings_as_bronze(spark, data_dir))
         except Exception as exc:
-            error = str(exc).strip().splitlines()[0][:500] if str(exc).strip() else type(exc).__name__
+            text = str(exc)
+            cause = re.search(r"malformed \w+ value: [^\n]*", text)
+            error = (cause.group(0) if cause else (text.strip().splitlines() or [type(exc).__name__])[0])[:500]
         written = spark.table(layout.silver_table).count()
         rows.append((mode, error is not None, error, written))
     return spark.createDataFrame(rows, "mode string, failed boolean, error string, silver_rows bigint")

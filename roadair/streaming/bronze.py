@@ -26,6 +26,11 @@ BRONZE_DDL = ("source_path STRING, line_no INT, ingested_at TIMESTAMP, "
               + ", ".join(f"{f} STRING" for f in READING_FIELDS) + f", {CORRUPT} STRING")
 
 
+def _quoted(name: str) -> str:
+    """A column name as a quoted SQL identifier (keys may hold any character)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def saved_fields(spark: SparkSession, layout: Layout) -> list[str] | None:
     """Reading fields of the saved bronze schema, or None when no schema is saved yet."""
     try:
@@ -54,13 +59,13 @@ def prepare_bronze(spark: SparkSession, layout: Layout) -> None:
     ensure_layers(spark, layout)
     fields = saved_fields(spark, layout) or list(READING_FIELDS)
     extra = [f for f in fields if f not in READING_FIELDS]
-    ddl = BRONZE_DDL + "".join(f", `{f}` STRING" for f in extra)
+    ddl = BRONZE_DDL + "".join(f", {_quoted(f)} STRING" for f in extra)
     register_table(spark, layout.bronze_table, ddl, layout.data_path("bronze"))
     current = bronze_fields(spark, layout)
     missing = [f for f in fields if f.lower() not in {c.lower() for c in current}]
     if missing:
         spark.sql(f"ALTER TABLE {layout.bronze_table} ADD COLUMNS ("
-                  + ", ".join(f"`{f}` STRING" for f in missing) + ")")
+                  + ", ".join(f"{_quoted(f)} STRING" for f in missing) + ")")
     save_fields(spark, layout, bronze_fields(spark, layout))
     layout.created.update({layout.data_path("bronze"), layout.schema_path, layout.checkpoint("bronze_traffic")})
 
@@ -77,20 +82,40 @@ def _evolve(batch: DataFrame, layout: Layout) -> list[str]:
             new.append(k)
             seen.add(k.lower())
     if new:
-        spark.sql(f"ALTER TABLE {layout.bronze_table} ADD COLUMNS (" + ", ".join(f"`{k}` STRING" for k in new) + ")")
+        spark.sql(f"ALTER TABLE {layout.bronze_table} ADD COLUMNS (" + ", ".join(f"{_quoted(k)} STRING" for k in new)
+                  + ")")
         current = bronze_fields(spark, layout)
         save_fields(spark, layout, current)
     return current
 
 
+LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SPARK_DEFAULT_LISTING = "10000"
+
+
+def size_listing(spark: SparkSession) -> None:
+    """List new landing files with about as many tasks as the cluster runs at once.
+
+    A micro-batch names every new file, and Spark lists them with up to 10,000
+    tiny tasks by default, which costs far more than the listing itself. The
+    stream clones the session when it starts running, so this is a session
+    setting; a value the caller chose is kept.
+    """
+    if spark.conf.get(LISTING_KEY, SPARK_DEFAULT_LISTING) == SPARK_DEFAULT_LISTING:
+        spark.conf.set(LISTING_KEY, str(max(8, 2 * spark.sparkContext.defaultParallelism)))
+
+
 def _writer(layout: Layout, evolve: bool, tag_prefix: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        if evolve:
+            # Read twice (keys, then rows), so keep the micro-batch in memory meanwhile.
+            batch = batch.persist()
         fields = _evolve(batch, layout) if evolve else bronze_fields(spark, layout)
         rows = parse_lines(batch, fields).withColumn("ingested_at", F.current_timestamp())
         append_batch(rows, layout.bronze_table, f"{tag_prefix}{batch_id:09d}")
-        batch.unpersist()
+        if evolve:
+            batch.unpersist()
     return write
 
 
@@ -100,6 +125,7 @@ def start_bronze(spark: SparkSession, layout: Layout, landing_root: str, evolve:
     prepare_bronze(spark, layout)
     lines = split_lines(read_landing(spark, landing_root, streaming=True,
                                      max_files_per_trigger=max_files_per_trigger))
+    size_listing(spark)
     return (lines.writeStream.foreachBatch(_writer(layout, evolve, tag_prefix))
             .option("checkpointLocation", layout.checkpoint("bronze_traffic"))
             .trigger(availableNow=True).start())
