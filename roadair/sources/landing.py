@@ -1,9 +1,12 @@
 """The landing folder: JSON files of readings, one object per file or JSON Lines.
 
-Files are read whole (they are small), split into lines at ``\\n`` and parsed
-line by line, so every row keeps its file path and line number. A line that is
+Files are read line by line (lines end at ``\\n`` only), which lets Spark split a
+large gateway file across tasks; every row keeps its file path. A line that is
 empty or white space only is no row; a line that is not a JSON object is kept
 raw in ``_corrupt_record``. Keys are matched exactly, case included.
+
+Line numbers need a file's lines in order, so only files that hold a corrupt
+line are read whole again, to number their lines for the quarantine.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ CORRUPT = "_corrupt_record"
 MAX_FILE_AGE = "36500d"
 
 
-def _reader(spark: SparkSession, streaming: bool, max_files_per_trigger: int | None):
+def _reader(spark: SparkSession, streaming: bool, max_files_per_trigger: int | None, whole: bool = False):
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = reader.format("text").option("recursiveFileLookup", "true")
+    reader = reader.option("wholetext", "true") if whole else reader.option("lineSep", "\n")
     if streaming:
         reader = reader.option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
@@ -30,19 +34,34 @@ def _reader(spark: SparkSession, streaming: bool, max_files_per_trigger: int | N
     return reader
 
 
-def read_landing(spark: SparkSession, landing_root: str, streaming: bool = False,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per file: ``source_path`` (relative to `landing_root`) and ``body``."""
+def _relative(root: str):
+    marker = root.split(":", 1)[-1] if root.startswith("file:") else root
+    return F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{marker}/') + {len(marker) + 1})")
+
+
+def read_landing_lines(spark: SparkSession, landing_root: str, streaming: bool = False,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Non-blank lines of every landing file: ``source_path`` (relative to `landing_root`), ``line_no`` (NULL), ``line``."""
     root = landing_root.rstrip("/")
     raw = _reader(spark, streaming, max_files_per_trigger).load(root)
-    uri = F.col("_metadata.file_path")
-    marker = root.split(":", 1)[-1] if root.startswith("file:") else root
-    rel = F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{marker}/') + {len(marker) + 1})")
-    return raw.select(rel.alias("source_path"), F.col("value").alias("body"), uri.alias("file_uri"))
+    return (raw.where(~is_blank("value"))
+            .select(_relative(root).alias("source_path"), F.lit(None).cast("int").alias("line_no"),
+                    F.col("value").alias("line")))
+
+
+def read_landing(spark: SparkSession, landing_root: str, paths: list[str] | None = None) -> DataFrame:
+    """One row per file, read whole: ``source_path`` (relative to `landing_root`) and ``body``.
+
+    With `paths` (relative), only those files are read.
+    """
+    root = landing_root.rstrip("/")
+    reader = _reader(spark, False, None, whole=True)
+    raw = reader.load([f"{root}/{p}" for p in paths]) if paths is not None else reader.load(root)
+    return raw.select(_relative(root).alias("source_path"), F.col("value").alias("body"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Non-blank lines of each file with their 1-based line numbers (blank lines still counted)."""
+    """Non-blank lines of each whole file with their 1-based line numbers (blank lines still counted)."""
     lines = files.select("source_path", F.posexplode(F.split("body", "\n", -1)).alias("pos", "line"))
     return (lines.where(~is_blank("line"))
             .select("source_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))

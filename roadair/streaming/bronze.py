@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadair.sources.landing import CORRUPT, READING_FIELDS, parse_lines, read_landing, split_lines
+from roadair.sources.landing import CORRUPT, READING_FIELDS, parse_lines, read_landing_lines
 from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_layers, register_table
 
 BRONZE_META = ("source_path", "line_no", "ingested_at")
@@ -123,8 +123,7 @@ def start_bronze(spark: SparkSession, layout: Layout, landing_root: str, evolve:
                  max_files_per_trigger: int | None = None, tag_prefix: str = "b") -> StreamingQuery:
     """Start the landing-to-bronze stream; it stops by itself once the files present are ingested."""
     prepare_bronze(spark, layout)
-    lines = split_lines(read_landing(spark, landing_root, streaming=True,
-                                     max_files_per_trigger=max_files_per_trigger))
+    lines = read_landing_lines(spark, landing_root, streaming=True, max_files_per_trigger=max_files_per_trigger)
     size_listing(spark)
     return (lines.writeStream.foreachBatch(_writer(layout, evolve, tag_prefix))
             .option("checkpointLocation", layout.checkpoint("bronze_traffic"))

@@ -159,7 +159,7 @@ def test_corrupt_lines_and_compaction(spark, scratch):
     _write(landing, FILES)
     layout = _layout(scratch, "corrupt")
     run_bronze(spark, layout, landing)
-    name = medallion.quarantine_corrupt_lines(spark, layout, f"{scratch}/corrupt")
+    name = medallion.quarantine_corrupt_lines(spark, layout, landing, f"{scratch}/corrupt")
     bad = sorted((r.path, r.line_no, r.line, r.chars) for r in spark.table(name).collect())
     rel = "json_stream/b00/traffic_2_0000002.json"
     assert bad == [(rel, 6, '{"sensor_id": "SENSOR_LISBOA_03", "time', 39), (rel, 7, "42", 2)]
