@@ -14,8 +14,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when input arrives in fewer splits than the cluster runs tasks at once.
+
+    A table written as one row group scans as one task, which would leave text
+    parsing to a single core; such input is dealt out round-robin first. Large
+    tables already scan as many splits and pass through unchanged.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadair.operators.silver import SILVER_COLUMNS, SILVER_SCHEMA, clean_readings, rejected_readings
+from roadair.sources.tables import spread
 from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_layers, register_table
 
 def _ddl(schema) -> str:
@@ -39,6 +40,7 @@ def seed_silver(spark: SparkSession, layout: Layout, history: DataFrame, tag: st
 def _writer(layout: Layout, strict: bool, quarantine: bool, tag_prefix: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"{tag_prefix}{batch_id:09d}"
+        batch = spread(batch)
         if quarantine:
             batch = batch.persist()
         append_batch(clean_readings(batch, strict=strict), layout.silver_table, tag)

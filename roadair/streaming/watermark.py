@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadair.functions.rounding import SPEED_DECIMAL
 from roadair.operators.gold import CO2_THRESHOLD, WINDOW, _duration_micros, window_start
 from roadair.operators.silver import clean_readings
+from roadair.sources.tables import spread
 from roadair.sources.layout import Layout, append_batch, ensure_layers, path_exists, register_table
 
 GOLD_STREAM_DDL = ("sensor_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, total_vehicles BIGINT, "
@@ -101,7 +102,7 @@ class WatermarkedGold:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         opened, carry = self._state(spark, batch_id)
-        rows = (clean_readings(batch, keep=("source_path", "ingested_at"))
+        rows = (clean_readings(spread(batch), keep=("source_path", "ingested_at"))
                 .where(F.col("event_timestamp").isNotNull())
                 .select("sensor_id", "vehicle_count", "average_speed_kmh", "co2_level_ppm", "source_path",
                         "ingested_at", F.unix_micros("event_timestamp").alias("ts_us"),
