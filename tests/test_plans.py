@@ -13,7 +13,8 @@ def _plan(spark, df):
 
 
 def _exchanges(plan):
-    return len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M))
+    """Shuffles by key; a round-robin spread of single-split input is not counted."""
+    return len(re.findall(r"^Arguments: hashpartitioning\(", plan, flags=re.M))
 
 
 def test_gold_from_readings_plan(spark, sf0001):
