@@ -158,3 +158,12 @@ def streaming_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _watermarked(spark, data_dir, "alert_feed")
     return spark.table(alert_table(layout)).select("sensor_id", "window_start", "window_end", "avg_co2_level",
                                                    "total_vehicles", "emitted_by")
+
+
+def gold_streaming_native(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming gold over the readings with Spark's built-in watermark (advancing once per micro-batch)."""
+    from roadair.streaming.watermark import native_gold_table, start_native_watermarked_gold
+    layout = fresh_layout(spark, "gold_native")
+    query = start_native_watermarked_gold(spark, layout, readings_as_bronze(spark, data_dir))
+    query.awaitTermination()
+    return spark.table(native_gold_table(layout)).select(*GOLD_COLUMNS)

@@ -190,3 +190,26 @@ def run_watermarked_gold(spark: SparkSession, layout: Layout, readings_stream: D
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(f"streaming gold failed: {query.exception()}")
+
+
+def native_gold_table(layout: Layout) -> str:
+    return f"{layout.namespace('gold')}.{layout.table}_5min_native"
+
+
+def start_native_watermarked_gold(spark: SparkSession, layout: Layout, readings_stream: DataFrame,
+                                  lateness_minutes: int = 10, duration: str = WINDOW) -> StreamingQuery:
+    """Streaming gold with Spark's own watermark: window state in the checkpoint, closed windows appended once.
+
+    The watermark advances once per micro-batch, so with one landing file per
+    trigger this equals the per-file operator above; with larger micro-batches
+    it keeps more late readings. Output goes through the file sink, whose
+    commit log makes each window appear exactly once.
+    """
+    from roadair.operators.gold import window_metrics
+    ensure_layers(spark, layout, ("gold",))
+    silver = clean_readings(readings_stream).withWatermark("event_timestamp", f"{lateness_minutes} minutes")
+    gold = window_metrics(silver, duration=duration)
+    return (gold.writeStream.outputMode("append").format("parquet")
+            .option("path", layout.data_path("gold", "traffic_5min_native"))
+            .option("checkpointLocation", layout.checkpoint("gold_native"))
+            .trigger(availableNow=True).toTable(native_gold_table(layout)))

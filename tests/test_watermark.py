@@ -1,6 +1,7 @@
 """Streaming gold with allowed lateness against a direct file-by-file replay in plain Python."""
 
 import datetime as dt
+import json
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -102,3 +103,51 @@ def test_same_result_over_several_micro_batches(spark, sf0001, expected, scratch
            for r in spark.table(gold_stream_table(layout)).collect()}
     assert len(set(spark.table(gold_stream_table(layout)).select("ingest_batch").toPandas().ingest_batch)) > 1
     assert got == expected
+
+
+def test_spark_watermark_matches_per_file_operator_with_one_file_per_trigger(spark, scratch):
+    import os
+
+    from roadair.operators.gold import GOLD_COLUMNS
+    from roadair.plans.pipeline_jobs import fresh_layout
+    from roadair.sources.landing import read_landing_lines
+    from roadair.streaming.bronze import run_bronze
+    from roadair.streaming.watermark import (gold_stream_table, native_gold_table, run_watermarked_gold,
+                                             start_native_watermarked_gold)
+    # Made-up readings in five files landing in order; the fourth holds one reading 40 minutes late.
+    files = [
+        [("S_A", "2025-03-10T10:00:10Z", 3, 451), ("S_B", "2025-03-10T10:01:00Z", 2, 400)],
+        [("S_A", "2025-03-10T10:06:00Z", 1, 460)],
+        [("S_A", "2025-03-10T10:17:00Z", 4, 300), ("S_B", "2025-03-10T10:03:00Z", 5, 500)],
+        [("S_A", "2025-03-10T09:37:00Z", 9, 700), ("S_B", "2025-03-10T10:29:00Z", 1, 420)],
+        [("S_A", "2025-03-10T10:41:00Z", 2, 455)],
+    ]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i, rows in enumerate(files):
+        body = "\n".join(json.dumps({"sensor_id": s, "timestamp": t, "vehicle_count": v, "co2_level_ppm": c})
+                         for s, t, v, c in rows)
+        path = f"{landing}/f{i}.json"
+        with open(path, "w") as fh:
+            fh.write(body)
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    layout = fresh_layout(spark, "native_wm")
+    run_bronze(spark, layout, landing)
+    stream = (read_landing_lines(spark, landing, streaming=True, max_files_per_trigger=1)
+              .withColumn("ingested_at", F.current_timestamp()))
+    from roadair.sources.landing import parse_lines
+    q = start_native_watermarked_gold(spark, layout, parse_lines(stream))
+    q.awaitTermination()
+    native = {tuple(r) for r in spark.table(native_gold_table(layout)).select(*GOLD_COLUMNS).collect()}
+    # The per-file operator over the same files, each its own step in landing order.
+    bronze = spark.table(layout.bronze_table)
+    steps = bronze.withColumn("ingested_at", F.timestamp_seconds(
+        F.lit(1_700_000_000) + 60 * F.regexp_extract("source_path", r"f(\d)\.json", 1).cast("int")))
+    per_file_layout = fresh_layout(spark, "per_file_wm")
+    steps.write.parquet(f"{scratch}/steps")
+    stream2 = spark.readStream.schema(steps.schema).parquet(f"{scratch}/steps")
+    run_watermarked_gold(spark, per_file_layout, stream2)
+    per_file = {tuple(r) for r in spark.table(gold_stream_table(per_file_layout)).select(*GOLD_COLUMNS).collect()}
+    assert native == per_file
+    assert {(r[0], r[1].hour, r[1].minute) for r in native} >= {("S_A", 10, 0), ("S_B", 10, 0)}
+    assert not any(r[1].hour == 9 for r in native)
