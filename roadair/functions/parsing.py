@@ -87,3 +87,39 @@ def event_date(c: Column | str) -> Column:
     c = _col(c)
     written = F.substring(_trimmed(c), 1, 10).try_cast("date")
     return F.when(parse_timestamp(c).isNotNull(), written)
+
+
+# The same rules as SQL text, for SQL over a named (streaming) view. Arguments are column names.
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_trimmed(c: str) -> str:
+    return f"trim(BOTH concat(' ', char(9), char(10), char(13), char(12), char(11)) FROM {c})"
+
+
+def int_sql(c: str, low: int = INT_MIN, high: int = INT_MAX) -> str:
+    if (low, high) == (INT_MIN, INT_MAX):
+        return f"TRY_CAST({c} AS INT)"
+    return f"CASE WHEN TRY_CAST({c} AS INT) BETWEEN {low} AND {high} THEN TRY_CAST({c} AS INT) END"
+
+
+def count_sql(c: str) -> str:
+    return int_sql(c, 0, INT_MAX)
+
+
+def number_sql(c: str) -> str:
+    v = f"TRY_CAST({c} AS DOUBLE)"
+    return (f"CASE WHEN {c} RLIKE {_sql_literal(NUMBER_TEXT)} AND NOT isnan({v}) "
+            f"AND abs({v}) < CAST('Infinity' AS DOUBLE) THEN {v} END")
+
+
+def timestamp_sql(c: str) -> str:
+    t = _sql_trimmed(c)
+    return (f"CASE WHEN {c} RLIKE {_sql_literal(TIMESTAMP_TEXT)} THEN TRY_CAST(CASE WHEN endswith({t}, 'Z') "
+            f"OR substring({t}, -6, 1) IN ('+', '-') THEN {t} ELSE concat({t}, 'Z') END AS TIMESTAMP) END")
+
+
+def event_date_sql(c: str) -> str:
+    return f"CASE WHEN ({timestamp_sql(c)}) IS NOT NULL THEN TRY_CAST(substring({_sql_trimmed(c)}, 1, 10) AS DATE) END"

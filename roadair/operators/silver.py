@@ -99,3 +99,17 @@ def rejected_readings(bronze: DataFrame) -> DataFrame:
     """Bronze rows silver drops, every column unchanged, with the reason first."""
     reason = rejection_reason()
     return bronze.where(reason.isNotNull()).select(reason.alias("reason"), *bronze.columns)
+
+
+def silver_select_sql(view: str) -> str:
+    """The silver transform as one SQL statement over a (batch or streaming) view of bronze rows."""
+    from roadair.functions.parsing import count_sql, event_date_sql, int_sql, number_sql, timestamp_sql
+    return (f"SELECT upper(sensor_id) AS sensor_id,\n"
+            f"  {timestamp_sql('timestamp')} AS event_timestamp,\n"
+            f"  {count_sql('vehicle_count')} AS vehicle_count,\n"
+            f"  {number_sql('average_speed_kmh')} AS average_speed_kmh,\n"
+            f"  {int_sql('co2_level_ppm')} AS co2_level_ppm,\n"
+            f"  {event_date_sql('timestamp')} AS event_date,\n"
+            f"  current_timestamp() AS processed_at\n"
+            f"FROM {view}\n"
+            f"WHERE sensor_id IS NOT NULL AND ({count_sql('vehicle_count')}) IS NOT NULL")

@@ -167,3 +167,14 @@ def gold_streaming_native(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_native_watermarked_gold(spark, layout, readings_as_bronze(spark, data_dir))
     query.awaitTermination()
     return spark.table(native_gold_table(layout)).select(*GOLD_COLUMNS)
+
+
+def silver_stream_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver written as SQL over a temp view of the bronze readings stream, then read from the table."""
+    from roadair.streaming.silver import start_silver_sql
+    layout = fresh_layout(spark, "silver_sql")
+    query = start_silver_sql(spark, layout, bronze=readings_as_bronze(spark, data_dir))
+    query.awaitTermination()
+    if query.exception():
+        raise RuntimeError(f"silver stream failed: {query.exception()}")
+    return spark.table(layout.silver_table).select(*SILVER_COLUMNS)

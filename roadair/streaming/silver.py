@@ -8,12 +8,20 @@ written by the same micro-batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadair.operators.silver import SILVER_COLUMNS, SILVER_SCHEMA, clean_readings, rejected_readings
-from roadair.sources.tables import spread
+from roadair.operators.silver import (
+    SILVER_COLUMNS,
+    SILVER_SCHEMA,
+    clean_readings,
+    rejected_readings,
+    silver_select_sql,
+)
 from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_layers, register_table
+from roadair.sources.tables import spread
 
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -51,6 +59,30 @@ def _writer(layout: Layout, strict: bool, quarantine: bool, tag_prefix: str):
     return write
 
 
+def _append_typed(layout: Layout, tag_prefix: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, layout.silver_table, f"{tag_prefix}{batch_id:09d}")
+    return write
+
+
+def start_silver_sql(spark: SparkSession, layout: Layout, bronze: DataFrame | None = None,
+                     tag_prefix: str = "q") -> StreamingQuery:
+    """The silver stream written as SQL: the bronze stream is named as a temp view and queried.
+
+    The result of the query is itself a stream; it is appended like the
+    DataFrame form, one partition per micro-batch.
+    """
+    if bronze is None:
+        bronze = spark.readStream.table(layout.bronze_table)
+    prepare_silver(spark, layout)
+    view = f"bronze_stream_{uuid.uuid4().hex[:8]}"
+    bronze.createOrReplaceTempView(view)
+    typed = spark.sql(silver_select_sql(view))
+    return (typed.writeStream.foreachBatch(_append_typed(layout, tag_prefix))
+            .option("checkpointLocation", layout.checkpoint("silver_traffic"))
+            .trigger(availableNow=True).start())
+
+
 def start_silver(spark: SparkSession, layout: Layout, strict: bool = False, quarantine: bool = False,
                  tag_prefix: str = "s", bronze: DataFrame | None = None) -> StreamingQuery:
     """Start the bronze-to-silver stream; it stops by itself once bronze is drained.
