@@ -131,7 +131,7 @@ HOURLY_TREND_SQL = f"""
 SELECT {_window('window_start', 60)} AS hour_start, CAST(sum(total_vehicles) AS BIGINT) AS total_vehicles,
        {exact_mean_double('avg_co2_level', 1)} AS mean_window_co2, count(*) AS windows,
        CAST(sum(is_critical_co2_alert) AS BIGINT) AS alert_windows
-FROM (SELECT * REPLACE (CAST(window_start AS TIMESTAMPTZ) AS window_start) FROM {_GOLD}) GROUP BY ALL
+FROM {_GOLD} GROUP BY ALL
 """
 
 CITY_HEALTH_SQL = f"""
@@ -322,3 +322,15 @@ SELECT sensor_id, count(*) FILTER (WHERE rows > 1) AS repeated_readings,
        CAST(sum(rows - 1) AS BIGINT) AS extra_rows
 FROM r GROUP BY sensor_id HAVING count(*) FILTER (WHERE rows > 1) > 0
 """
+
+SILVER_BY_EVENT_DATE_SQL = f"""
+SELECT event_date, count(*) AS rows, CAST(sum(vehicle_count) AS BIGINT) AS vehicles,
+       min(event_timestamp) AS first_event, max(event_timestamp) AS last_event
+FROM ({SILVER_FROM_READINGS_SQL}) GROUP BY event_date
+"""
+
+SILVER_HISTORY_AS_LANDING_SQL = """
+SELECT sensor_id, strftime(make_timestamp(epoch_us(event_timestamp)), '%Y-%m-%dT%H:%M:%S.%gZ') AS timestamp,
+       vehicle_count, average_speed_kmh, co2_level_ppm
+FROM silver_traffic
+"""
