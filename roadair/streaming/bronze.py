@@ -119,8 +119,13 @@ def _writer(layout: Layout, evolve: bool, tag_prefix: str):
     return write
 
 
+# Files per micro-batch: large enough that a day of landing usually fits one batch, small enough that
+# a first load of years of files is split into batches whose file lists and output stay bounded.
+MAX_FILES_PER_TRIGGER = 50_000
+
+
 def start_bronze(spark: SparkSession, layout: Layout, landing_root: str, evolve: bool = False,
-                 max_files_per_trigger: int | None = None, tag_prefix: str = "b") -> StreamingQuery:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, tag_prefix: str = "b") -> StreamingQuery:
     """Start the landing-to-bronze stream; it stops by itself once the files present are ingested."""
     prepare_bronze(spark, layout)
     lines = read_landing_lines(spark, landing_root, streaming=True, max_files_per_trigger=max_files_per_trigger)
@@ -131,7 +136,7 @@ def start_bronze(spark: SparkSession, layout: Layout, landing_root: str, evolve:
 
 
 def run_bronze(spark: SparkSession, layout: Layout, landing_root: str, evolve: bool = False,
-               max_files_per_trigger: int | None = None) -> None:
+               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> None:
     """Ingest every landing file not yet ingested, then return."""
     query = start_bronze(spark, layout, landing_root, evolve, max_files_per_trigger)
     query.awaitTermination()

@@ -59,6 +59,15 @@ def _writer(layout: Layout, strict: bool, quarantine: bool, tag_prefix: str):
     return write
 
 
+# Bronze files per micro-batch of silver (each bronze micro-batch writes a few files).
+MAX_BRONZE_FILES_PER_TRIGGER = 10_000
+
+
+def bronze_stream(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The bronze table as a stream, in bounded micro-batches."""
+    return spark.readStream.option("maxFilesPerTrigger", str(MAX_BRONZE_FILES_PER_TRIGGER)).table(layout.bronze_table)
+
+
 def _append_typed(layout: Layout, tag_prefix: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, layout.silver_table, f"{tag_prefix}{batch_id:09d}")
@@ -73,7 +82,7 @@ def start_silver_sql(spark: SparkSession, layout: Layout, bronze: DataFrame | No
     DataFrame form, one partition per micro-batch.
     """
     if bronze is None:
-        bronze = spark.readStream.table(layout.bronze_table)
+        bronze = bronze_stream(spark, layout)
     prepare_silver(spark, layout)
     view = f"bronze_stream_{uuid.uuid4().hex[:8]}"
     bronze.createOrReplaceTempView(view)
@@ -91,7 +100,7 @@ def start_silver(spark: SparkSession, layout: Layout, strict: bool = False, quar
     is the bronze table of the layout.
     """
     if bronze is None:
-        bronze = spark.readStream.table(layout.bronze_table)
+        bronze = bronze_stream(spark, layout)
     prepare_silver(spark, layout, bronze.schema if quarantine else None)
     return (bronze.writeStream.foreachBatch(_writer(layout, strict, quarantine, tag_prefix))
             .option("checkpointLocation", layout.checkpoint("silver_traffic"))
