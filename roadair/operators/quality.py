@@ -118,29 +118,25 @@ def window_coverage(gold: DataFrame, windows_per_day: int = 288) -> DataFrame:
                     "vehicles"))
 
 
-def silence_gaps(silver: DataFrame, minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+def silence_gaps(silver: DataFrame, minutes: int = 30) -> DataFrame:
     """Every silence longer than `minutes` between consecutive readings of a sensor.
 
-    A busy sensor can hold a large share of all rows, so the time axis is cut
-    into buckets: neighbours inside a bucket come from a window over
-    (sensor, bucket), and neighbours across buckets from a second, much smaller
-    window over per-bucket first and last times. Repeated timestamps only make
-    zero-length steps, which never exceed the limit.
+    Time is cut into buckets of exactly `minutes`. Two readings in one bucket
+    are less than `minutes` apart, so every reportable gap runs from the last
+    reading of a non-empty bucket to the first reading of the sensor's next
+    non-empty bucket. That needs only the first and last time per (sensor,
+    bucket), an aggregate combined map-side, however many readings a busy
+    sensor sends, and then a scan over those per-bucket edges, which grow with
+    the time span, not with the data.
     """
-    bucket_us = bucket_minutes * 60_000_000
-    limit_us = minutes * 60_000_000
-    timed = (silver.where(F.col("event_timestamp").isNotNull())
-             .select("sensor_id", F.col("event_timestamp").alias("ts"),
-                     F.floor(F.unix_micros("event_timestamp") / F.lit(bucket_us)).alias("bucket")))
-    inside = Window.partitionBy("sensor_id", "bucket").orderBy("ts")
-    within = (timed.select("sensor_id", F.lag("ts").over(inside).alias("gap_start"), F.col("ts").alias("gap_end"))
-              .where(F.col("gap_start").isNotNull()))
-    edges = timed.groupBy("sensor_id", "bucket").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    across_w = Window.partitionBy("sensor_id").orderBy("bucket")
-    across = (edges.select("sensor_id", F.lag("last").over(across_w).alias("gap_start"), F.col("first").alias("gap_end"))
-              .where(F.col("gap_start").isNotNull()))
+    bucket_us = minutes * 60_000_000
+    edges = (silver.where(F.col("event_timestamp").isNotNull())
+             .groupBy("sensor_id", F.floor(F.unix_micros("event_timestamp") / F.lit(bucket_us)).alias("bucket"))
+             .agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last")))
+    by_bucket = Window.partitionBy("sensor_id").orderBy("bucket")
+    pairs = edges.select("sensor_id", F.lag("last").over(by_bucket).alias("gap_start"), F.col("first").alias("gap_end"))
     span = F.unix_micros("gap_end") - F.unix_micros("gap_start")
-    return (within.unionByName(across).where(span > limit_us)
+    return (pairs.where(F.col("gap_start").isNotNull() & (span > bucket_us))
             .select("sensor_id", "gap_start", "gap_end", (span / F.lit(60_000_000.0)).alias("gap_minutes")))
 
 
