@@ -89,6 +89,8 @@ def sigma_clipped_baseline(silver: DataFrame, k: int = 3, max_rounds: int = 1000
     state is checkpointed to the shared checkpoint folder to keep lineage short.
     A sensor stops changing after its first round that removes nothing.
     """
+    from roadair.session import ensure_checkpointing
+    ensure_checkpointing(silver.sparkSession)
     hist = (silver.where(F.col("co2_level_ppm").isNotNull())
             .groupBy("sensor_id", F.col("co2_level_ppm").alias("x")).agg(F.count(F.lit(1)).alias("c"))
             .withColumn("removed_in", F.lit(None).cast("int")))

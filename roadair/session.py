@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,22 +38,34 @@ def use_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, where jobs keep tables and checkpoints.
 
-    Every executor must reach this folder, so it has to be set on the cluster
-    (or by the caller); there is no machine-local fallback.
+    Every executor must reach this folder, so on a cluster it has to be set.
+    Only in local mode, where driver and executors share one machine, a fresh
+    temporary folder is taken when none is set.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under the work root when no checkpoint folder is set yet."""
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
