@@ -80,11 +80,12 @@ def window_metrics(silver: DataFrame, duration: str = WINDOW, threshold: float =
 def window_start(ts, duration: str = WINDOW):
     """Start of the tumbling window holding `ts`, aligned to the Unix epoch (as ``window()`` does)."""
     us = F.unix_micros(ts)
-    step = F.lit(_duration_micros(duration))
+    step = F.lit(duration_micros(duration))
     return F.timestamp_micros(us - F.pmod(us, step))
 
 
-def _duration_micros(duration: str) -> int:
+def duration_micros(duration: str) -> int:
+    """Length of a window such as '5 minutes' or '1 hour' in microseconds."""
     amount, unit = duration.split()
     seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
     return int(amount) * seconds * 1_000_000

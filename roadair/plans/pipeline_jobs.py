@@ -60,13 +60,22 @@ def gold_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold(spark, layout)
 
 
+def write_silver_by_date(spark: SparkSession, silver: DataFrame, layout: Layout) -> str:
+    """Write silver as a table partitioned by event date (one folder per date, NULL dates in their own);
+    a date-range read then scans only its folders. Returns the table name."""
+    from roadair.sources.layout import ensure_layers
+    ensure_layers(spark, layout, ("silver",))
+    name = f"{layout.namespace('silver')}.traffic_by_date"
+    (silver.write.partitionBy("event_date").mode("overwrite")
+     .option("path", layout.data_path("silver", "traffic_by_date")).saveAsTable(name))
+    return name
+
+
 def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows written partitioned by event date (NULL dates in their own partition), read back per partition."""
     from roadair.plans.jobs import silver_from_readings
     layout = fresh_layout(spark, "silver_by_date")
-    path = layout.data_path("silver", "traffic_by_date")
-    silver_from_readings(spark, data_dir).write.partitionBy("event_date").mode("overwrite").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.table(write_silver_by_date(spark, silver_from_readings(spark, data_dir), layout))
     return (back.groupBy("event_date")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("vehicle_count").cast("bigint").alias("vehicles"),
                  F.min("event_timestamp").alias("first_event"), F.max("event_timestamp").alias("last_event")))

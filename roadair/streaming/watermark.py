@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadair.functions.rounding import SPEED_DECIMAL
-from roadair.operators.gold import CO2_THRESHOLD, WINDOW, _duration_micros, window_start
+from roadair.operators.gold import CO2_THRESHOLD, WINDOW, duration_micros, window_start
 from roadair.operators.silver import clean_readings
 from roadair.sources.layout import Layout, append_batch, ensure_layers, path_exists, register_table
 from roadair.sources.tables import spread
@@ -88,7 +88,7 @@ class WatermarkedGold:
         self.layout = layout
         self.lateness_us = lateness_minutes * 60_000_000
         self.duration = duration
-        self.length_us = _duration_micros(duration)
+        self.length_us = duration_micros(duration)
         self.threshold = threshold
         self.state_root = layout.checkpoint("gold_stream_state")
 

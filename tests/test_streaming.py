@@ -181,3 +181,16 @@ def test_strict_silver_fails_on_malformed(spark, scratch):
     run_bronze(spark, layout, f"{scratch}/landing")
     with pytest.raises(Exception):
         run_silver(spark, layout, strict=True)
+
+
+def test_partitioned_silver_prunes_by_date(spark, sf0001):
+    from roadair.plans import jobs, pipeline_jobs
+    silver = jobs.silver_from_readings(spark, sf0001)
+    name = pipeline_jobs.write_silver_by_date(spark, silver, pipeline_jobs.fresh_layout(spark, "by_date"))
+    table = spark.table(name)
+    parts = {r.event_date: r.n for r in table.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert sum(parts.values()) == silver.count() and None in parts
+    day = sorted(d for d in parts if d is not None)[0]
+    one = table.where(F.col("event_date") == F.lit(day))
+    assert one.count() == parts[day]
+    assert "PartitionFilters: [isnotnull(event_date" in one._jdf.queryExecution().executedPlan().toString()
