@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadair.functions.rounding import SPEED_DECIMAL
 from roadair.operators.gold import CO2_THRESHOLD, WINDOW, duration_micros, window_start
 from roadair.operators.silver import clean_readings
-from roadair.sources.layout import Layout, append_batch, ensure_layers, path_exists, register_table
+from roadair.sources.layout import Layout, append_batch, delete_path, ensure_layers, path_exists, register_table
 from roadair.sources.tables import spread
 
 GOLD_STREAM_DDL = ("sensor_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, total_vehicles BIGINT, "
@@ -91,6 +91,7 @@ class WatermarkedGold:
         self.length_us = duration_micros(duration)
         self.threshold = threshold
         self.state_root = layout.checkpoint("gold_stream_state")
+        self.written: list[int] = []
 
     def _state(self, spark: SparkSession, batch_id: int):
         prev = f"{self.state_root}/v={batch_id - 1}"
@@ -170,6 +171,12 @@ class WatermarkedGold:
         spark.createDataFrame([(new_carry,)], "max_us long").write.mode("overwrite").parquet(f"{here}/carry")
         for df in (rows, steps, merged, gold):
             df.unpersist()
+        # Keep the two newest state versions (a replayed micro-batch reads the one before it); older
+        # versions this operator wrote in this run are superseded.
+        self.written.append(batch_id)
+        for old in [v for v in self.written if v < batch_id - 1]:
+            delete_path(spark, f"{self.state_root}/v={old}")
+            self.written.remove(old)
 
 
 def start_watermarked_gold(spark: SparkSession, layout: Layout, readings_stream: DataFrame,
