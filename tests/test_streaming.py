@@ -194,3 +194,25 @@ def test_partitioned_silver_prunes_by_date(spark, sf0001):
     one = table.where(F.col("event_date") == F.lit(day))
     assert one.count() == parts[day]
     assert "PartitionFilters: [isnotnull(event_date" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_materialized_gold_follows_the_view(spark, scratch):
+    from roadair.operators.gold import GOLD_COLUMNS as COLS
+    landing = f"{scratch}/landing"
+    _write(landing, FILES)
+    _write(landing, {"other/z.json": '{"sensor_id": "SENSOR_FARO_01", "timestamp": "2025-03-10T11:00:00Z", '
+                                     '"vehicle_count": 4}'})
+    layout = _layout(scratch, "materialized")
+    table = medallion.run_pipeline(spark, layout, landing, materialize_gold=True)
+    assert Counter(map(tuple, table.select(*COLS).collect())) == \
+        Counter(map(tuple, medallion.read_gold(spark, layout).select(*COLS).collect()))
+    # A late reading and a new window arrive; only those windows are merged.
+    _write(landing, {"late/y.json": '{"sensor_id": "SENSOR_PORTO_02", "timestamp": "2025-03-10T10:02:00Z", '
+                                    '"vehicle_count": 50, "co2_level_ppm": 300}\n'
+                                    '{"sensor_id": "SENSOR_NEW_01", "timestamp": "2025-03-10T12:00:00Z", '
+                                    '"vehicle_count": 1}'})
+    table = medallion.run_pipeline(spark, layout, landing, materialize_gold=True)
+    view = medallion.read_gold(spark, layout).select(*COLS)
+    assert Counter(map(tuple, table.select(*COLS).collect())) == Counter(map(tuple, view.collect()))
+    waves = {(r.sensor_id, r.last_wave) for r in table.collect()}
+    assert ("SENSOR_NEW_01", 2) in waves and ("SENSOR_PORTO_02", 2) in waves and ("SENSOR_FARO_01", 1) in waves
