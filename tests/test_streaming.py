@@ -140,6 +140,17 @@ def test_pipeline_gold_equals_batch_and_follows_late_rows(spark, scratch):
     assert porto.total_vehicles == 112 and porto.is_critical_co2_alert == 0
 
 
+def test_idle_rerun_changes_no_silver_row(spark, scratch):
+    landing = f"{scratch}/landing"
+    _write(landing, FILES)
+    layout = _layout(scratch, "idle")
+    medallion.run_pipeline(spark, layout, landing)
+    first = Counter(map(tuple, spark.table(layout.silver_table).collect()))
+    medallion.run_pipeline(spark, layout, landing)
+    spark.catalog.refreshTable(layout.silver_table)
+    assert Counter(map(tuple, spark.table(layout.silver_table).collect())) == first
+
+
 def test_full_refresh_reproduces_gold(spark, scratch):
     landing = f"{scratch}/landing"
     _write(landing, FILES)
