@@ -71,6 +71,32 @@ def reading_schema(fields=READING_FIELDS) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())])
 
 
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
+
+def single_value(line) -> "F.Column":
+    """True unless the line holds more than one JSON value (the parser stops after the first).
+
+    Only lines with a ``}`` before their last character, or not ending in ``}``,
+    can hide a second value; those are parsed again wrapped in ``[...]``, which
+    fails unless the text is exactly one value.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    text = F.rtrim(line)
+    suspicious = (F.instr(text, "}") < F.length(text)) | ~text.endswith("}")
+    wrapped = F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>",
+                                 {"allowSingleQuotes": "false"}))
+    return F.when(suspicious, F.coalesce(wrapped == 1, F.lit(False))).otherwise(True)
+
+
+def _parsed(line: str, schema: T.StructType):
+    """from_json, with a line holding anything beyond one JSON object marked corrupt."""
+    j = F.from_json(line, schema, JSON_OPTIONS)
+    ok = j[CORRUPT].isNull() & single_value(line)
+    return F.when(ok, j).otherwise(F.struct(*[(F.col(line) if f.name == CORRUPT else F.lit(None).cast(f.dataType))
+                                              .alias(f.name) for f in schema.fields]))
+
+
 def parse_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
     """Parse each line as a JSON object into text fields; unparseable lines go to ``_corrupt_record``.
 
@@ -78,14 +104,14 @@ def parse_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
     null or a missing key is NULL.
     """
     schema = reading_schema(fields)
-    parsed = F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     other = [c for c in lines.columns if c != "line"]
-    return lines.select(*other, parsed.alias("j")).select(*other, *[F.col(f"j.{f.name}") for f in schema.fields])
+    return (lines.select(*other, _parsed("line", schema).alias("j"))
+            .select(*other, *[F.col(f"j.{f.name}") for f in schema.fields]))
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not JSON objects, with file, line number, text and length in code points."""
-    probe = F.from_json("line", reading_schema(()), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    probe = _parsed("line", reading_schema(()))
     return (lines.withColumn("j", probe).where(F.col(f"j.{CORRUPT}").isNotNull())
             .select(F.col("source_path").alias("path"), "line_no", "line", F.length("line").alias("chars")))
 
@@ -95,7 +121,7 @@ def object_fields(lines: DataFrame) -> DataFrame:
 
     Columns: ``source_path``, ``field``, ``is_null``, ``is_nested``.
     """
-    probe = F.from_json("line", reading_schema(()), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    probe = _parsed("line", reading_schema(()))
     objects = (lines.where(F.col("line").isNotNull()).withColumn("j", probe).where(F.col(f"j.{CORRUPT}").isNull())
                .select("source_path", F.expr("try_parse_json(line)").alias("doc")))
     spark = lines.sparkSession
