@@ -227,3 +227,13 @@ def test_materialized_gold_follows_the_view(spark, scratch):
     assert Counter(map(tuple, table.select(*COLS).collect())) == Counter(map(tuple, view.collect()))
     waves = {(r.sensor_id, r.last_wave) for r in table.collect()}
     assert ("SENSOR_NEW_01", 2) in waves and ("SENSOR_PORTO_02", 2) in waves and ("SENSOR_FARO_01", 1) in waves
+
+
+def test_key_inference_counts_repeated_keys_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    # Made-up objects; the second repeats a key, the last value winning as in plain JSON.
+    _write(landing, {"k/a.json": '{"a": 1, "b": {"c": 1}}\n{"a": 2, "a": null, "b": 3}\n[1]\n'})
+    layout = _layout(scratch, "keys")
+    got = {r.field: (r.objects, r.files, r.null_objects, r.nested_objects)
+           for r in medallion.infer_landing_schema(spark, layout, landing).collect()}
+    assert got == {"a": (2, 1, 1, 0), "b": (2, 1, 0, 1)}
