@@ -108,7 +108,10 @@ def append_batch(df: DataFrame, table: str, tag: str) -> None:
     df.select(*cols).createOrReplaceTempView(view)
     try:
         names = ", ".join(f"`{c}`" for c in cols)
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH_COLUMN} = '{tag}') SELECT {names} FROM {view}")
+        # REBALANCE lets adaptive execution write files of the advisory size instead of one small file
+        # per input task (a micro-batch of many small landing files would otherwise stay many small files).
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH_COLUMN} = '{tag}') "
+                  f"SELECT /*+ REBALANCE */ {names} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
