@@ -59,7 +59,7 @@ class TextFeatures:
 class TrainingPlan:
     """FTRL-proximal settings; ``max_examples`` bounds the labelled documents that training reads."""
 
-    max_examples: int = 20_000
+    max_examples: int = 12_000
     epochs: int = 4
     alpha: float = 0.02
     beta: float = 1.0
