@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A sensor id reads SENSOR_<city>_<digits>; the city may itself contain underscores.
-CITY_ID_PATTERN = r"^SENSOR_(\S+)_[0-9]+$"
+CITY_ID_PATTERN = r"^SENSOR_(\P{IsWhite_Space}+)_[0-9]+\z"
 
 
 def silver_id(c: Column | str) -> Column:

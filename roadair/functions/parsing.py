@@ -38,11 +38,11 @@ def is_blank(c: Column | str) -> Column:
 def parse_int(c: Column | str, low: int = INT_MIN, high: int = INT_MAX) -> Column:
     """Whole number within [low, high] as INT, else NULL ('12.7', '1e2', '' and overflow are NULL).
 
-    Spark's own text-to-INT conversion accepts exactly an optional sign and
-    ASCII digits with surrounding white space, within the INT range, so no
-    pattern match is needed.
+    Spark's own text-to-INT conversion also strips control characters, so the
+    form is checked beside it.
     """
-    value = _col(c).try_cast("int")
+    c = _col(c)
+    value = F.when(c.rlike(INT_TEXT), c.try_cast("int"))
     if (low, high) == (INT_MIN, INT_MAX):
         return value
     return F.when(value.between(low, high), value)
@@ -100,9 +100,10 @@ def _sql_trimmed(c: str) -> str:
 
 
 def int_sql(c: str, low: int = INT_MIN, high: int = INT_MAX) -> str:
+    form = f"{c} RLIKE {_sql_literal(INT_TEXT)}"
     if (low, high) == (INT_MIN, INT_MAX):
-        return f"TRY_CAST({c} AS INT)"
-    return f"CASE WHEN TRY_CAST({c} AS INT) BETWEEN {low} AND {high} THEN TRY_CAST({c} AS INT) END"
+        return f"CASE WHEN {form} THEN TRY_CAST({c} AS INT) END"
+    return f"CASE WHEN {form} AND TRY_CAST({c} AS INT) BETWEEN {low} AND {high} THEN TRY_CAST({c} AS INT) END"
 
 
 def count_sql(c: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Speeds are taken as the shortest decimal that reads back as their double, kept to ten places.
-SPEED_DECIMAL = "decimal(24,10)"
+SPEED_DECIMAL = "decimal(28,10)"
 
 
 def ratio_round_sql(num: str, den: str, digits: int) -> str:
@@ -32,12 +32,24 @@ def round_ratio(num: str, den: str, digits: int) -> Column:
     return F.expr(ratio_round_sql(num, den, digits))
 
 
+def mean_sql(name: str, digits: int) -> str:
+    """Aggregate SQL: mean of a DOUBLE column rounded half away from zero, as DOUBLE; NULL if none.
+
+    The mean is exact while every value fits the decimal; with a value beyond
+    its range it is taken over doubles, so that no value is left out.
+    """
+    value = f"CASE WHEN NOT isnan({name}) THEN {name} END"
+    exact = f"TRY_CAST({name} AS {SPEED_DECIMAL})"
+    return (f"CASE WHEN COUNT({exact}) = COUNT({value}) THEN CAST(ROUND(AVG({exact}), {digits}) AS DOUBLE) "
+            f"ELSE ROUND(AVG({value}), {digits}) END")
+
+
 def speed_decimal(c: Column | str) -> Column:
     """A DOUBLE speed as an exact decimal (NULL for NaN or out of range)."""
     c = F.col(c) if isinstance(c, str) else c
     return c.try_cast(SPEED_DECIMAL)
 
 
-def decimal_mean(c: Column | str, digits: int) -> Column:
-    """Aggregate: exact mean of a DOUBLE column, via decimals, rounded half away from zero; NULL if none."""
-    return F.round(F.avg(speed_decimal(c)), digits).cast("double")
+def decimal_mean(name: str, digits: int) -> Column:
+    """Column form of :func:`mean_sql`."""
+    return F.expr(mean_sql(name, digits))

@@ -78,7 +78,7 @@ def hour_of_day_profile(silver: DataFrame, threshold: int = CO2_THRESHOLD) -> Da
             .agg(F.count(F.lit(1)).alias("readings"),
                  round_ratio("SUM(CAST(vehicle_count AS BIGINT))", "COUNT(vehicle_count)", 2).alias("avg_vehicles"),
                  round_ratio("SUM(CAST(co2_level_ppm AS BIGINT))", "COUNT(co2_level_ppm)", 1).alias("avg_co2_level"),
-                 (F.count_if(F.col("co2_level_ppm") > threshold) / F.count("co2_level_ppm"))
+                 F.try_divide(F.count_if(F.col("co2_level_ppm") > threshold), F.count("co2_level_ppm"))
                  .alias("share_above_450")))
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadair.functions.rounding import SPEED_DECIMAL, ratio_round_sql
+from roadair.functions.rounding import mean_sql, ratio_round_sql
 
 WINDOW = "5 minutes"
 CO2_THRESHOLD = 450
@@ -26,7 +26,7 @@ GOLD_COLUMNS = ["sensor_id", "window_start", "window_end", "total_vehicles", "av
 CO2_SUM_SQL = "SUM(CAST(co2_level_ppm AS BIGINT))"
 CO2_COUNT_SQL = "COUNT(co2_level_ppm)"
 TOTAL_VEHICLES_SQL = "CAST(SUM(vehicle_count) AS BIGINT)"
-AVG_SPEED_SQL = f"CAST(ROUND(AVG(TRY_CAST(average_speed_kmh AS {SPEED_DECIMAL})), 1) AS DOUBLE)"
+AVG_SPEED_SQL = mean_sql("average_speed_kmh", 1)
 AVG_CO2_SQL = ratio_round_sql(CO2_SUM_SQL, CO2_COUNT_SQL, 0)
 
 

@@ -119,11 +119,18 @@ FEATURES = ["co2_prev", "prev_missing", "co2_prev3", "alert_rate_prev3", "vehicl
             "hour_sin", "hour_cos"]
 
 
+FORECAST_SCHEMA = ("sensor_id string, next_window_start timestamp, alert_probability double, predicted_alert int, "
+                   "holdout_accuracy double, holdout_baseline_accuracy double, holdout_auc double")
+
+
 def forecast_alerts(gold: DataFrame, holdout_share: float = 0.2, duration_s: int = 300) -> DataFrame:
     """Per sensor: probability that its next window alerts, with the model's hold-out quality."""
     gold = gold.persist()
     feats = window_features(gold, duration_s)
     span = gold.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+    if span["lo"] is None:  # no window, so no sensor has a next one
+        gold.unpersist()
+        return gold.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     cut = span["lo"] + (span["hi"] - span["lo"]) * (1 - holdout_share)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     data = assembler.transform(feats)

@@ -36,7 +36,8 @@ def field_profile(readings: DataFrame, fields=PROFILED_FIELDS) -> DataFrame:
     """Per raw field: rows, nulls, blanks, values silver cannot parse, distinct values and longest value."""
     cells = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value"),
                                          _unparseable(f).alias("bad")) for f in fields])).alias("cell")
-    return (readings.select(cells).select("cell.*")
+    names = readings.sparkSession.createDataFrame([(f,) for f in fields], "field string")
+    found = (readings.select(cells).select("cell.*")
             .groupBy("field")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("value").isNull()).alias("nulls"),
@@ -44,6 +45,9 @@ def field_profile(readings: DataFrame, fields=PROFILED_FIELDS) -> DataFrame:
                  F.count_if("bad").alias("unparseable"),
                  F.count_distinct("value").alias("distinct_values"),
                  F.max(F.length("value")).alias("max_chars")))
+    counts = ("rows", "nulls", "blanks", "unparseable", "distinct_values")
+    return names.join(found, "field", "left").select(
+        "field", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts], "max_chars")
 
 
 def value_validation(readings: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def range_outliers(silver: DataFrame) -> DataFrame:
 
     def hit(rule: str, broken: Column, value: Column, distance: Column) -> Column:
         return F.when(broken, F.struct(F.lit(rule).alias("rule"), value.cast("double").alias("value"),
-                                       distance.cast("double").alias("distance")))
+                                       F.round(distance.cast("double"), 6).alias("distance")))  # 205.1 lies as far out as -5.1
 
     hits = F.array(
         hit("vehicles_over_500", v > 500, v, v - 500),

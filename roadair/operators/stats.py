@@ -9,6 +9,7 @@ Exact statistics use integer or decimal sums, which are order-independent.
 from __future__ import annotations
 
 from decimal import Decimal, getcontext
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def co2_anomalies(silver: DataFrame, k: int = 3) -> DataFrame:
                     ((F.col("x") - F.col("mean")) / F.col("sd")).alias("z")))
 
 
-def sigma_clipped_baseline(silver: DataFrame, k: int = 3, max_rounds: int = 1000) -> DataFrame:
+def sigma_clipped_baseline(silver: DataFrame, k: int = 3) -> DataFrame:
     """Per sensor: CO2 mean and spread after repeatedly dropping values more than k deviations away.
 
     Rounds run over a histogram of (sensor, CO2 value, count) rather than over
@@ -95,7 +96,7 @@ def sigma_clipped_baseline(silver: DataFrame, k: int = 3, max_rounds: int = 1000
             .groupBy("sensor_id", F.col("co2_level_ppm").alias("x")).agg(F.count(F.lit(1)).alias("c"))
             .withColumn("removed_in", F.lit(None).cast("int")))
     hist = hist.checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):  # each round but the last removes a value, so the rounds come to an end
         stats = _moments(hist.where(F.col("removed_in").isNull()), "c")
         marked = (hist.join(stats, "sensor_id", "left")
                   .withColumn("removed_in", F.when(F.col("removed_in").isNull() & F.expr(_outside(k)),
@@ -119,7 +120,8 @@ def co2_traffic_regression(silver: DataFrame) -> DataFrame:
     """Ordinary least squares: co2 = a + b * vehicle_count + c * average_speed_kmh.
 
     One pass gathers exact decimal sums and cross-products; the 3x3 normal
-    equations are then centred and solved in exact decimal arithmetic.
+    equations are then centred and solved in exact decimal arithmetic. If a
+    speed lies beyond the decimal's range, all sums are taken over doubles.
     """
     rows = silver.where(F.col("average_speed_kmh").isNotNull() & F.col("co2_level_ppm").isNotNull())
     v = F.col("vehicle_count").cast("decimal(18,0)")
@@ -127,7 +129,12 @@ def co2_traffic_regression(silver: DataFrame) -> DataFrame:
     y = F.col("co2_level_ppm").cast("decimal(18,0)")
     sums = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("v"), F.sum(s).alias("s"), F.sum(y).alias("y"),
                     F.sum(v * v).alias("vv"), F.sum(s * s).alias("ss"), F.sum(v * s).alias("vs"),
-                    F.sum(v * y).alias("vy"), F.sum(s * y).alias("sy")).first()
+                    F.sum(v * y).alias("vy"), F.sum(s * y).alias("sy"), F.count(s).alias("exact")).first()
+    if sums["exact"] < sums["n"]:
+        v, s, y = (F.col(c).cast("double") for c in ("vehicle_count", "average_speed_kmh", "co2_level_ppm"))
+        sums = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("v"), F.sum(s).alias("s"), F.sum(y).alias("y"),
+                        F.sum(v * v).alias("vv"), F.sum(s * s).alias("ss"), F.sum(v * s).alias("vs"),
+                        F.sum(v * y).alias("vy"), F.sum(s * y).alias("sy")).first()
     coef = _solve_ols(sums.asDict())
     spark: SparkSession = silver.sparkSession
     n = int(sums["n"])

@@ -71,7 +71,8 @@ def reading_schema(fields=READING_FIELDS) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())])
 
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false"}
 
 
 def single_value(line) -> "F.Column":
@@ -97,16 +98,31 @@ def _parsed(line: str, schema: T.StructType):
                                               .alias(f.name) for f in schema.fields]))
 
 
+#: Columns bronze adds itself. A key of the same name is kept in a column named ``<key>_sent``.
+OWN_COLUMNS = ("source_path", "line_no", "ingested_at", "ingest_batch")
+SENT = "_sent"
+
+
+def column_of(key: str) -> str:
+    """Bronze column that keeps a JSON key."""
+    return key + SENT if key.lower() in OWN_COLUMNS else key
+
+
+def key_of(column: str) -> str:
+    """JSON key that a bronze column keeps."""
+    return column.removesuffix(SENT) if column.removesuffix(SENT).lower() in OWN_COLUMNS else column
+
+
 def parse_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
-    """Parse each line as a JSON object into text fields; unparseable lines go to ``_corrupt_record``.
+    """Parse each line as a JSON object into text columns `fields`; unparseable lines go to ``_corrupt_record``.
 
     Strings are decoded; numbers and nested values keep their JSON text; a JSON
     null or a missing key is NULL.
     """
-    schema = reading_schema(fields)
+    schema = reading_schema([key_of(f) for f in fields])
     other = [c for c in lines.columns if c != "line"]
     return (lines.select(*other, _parsed("line", schema).alias("j"))
-            .select(*other, *[F.col(f"j.{f.name}") for f in schema.fields]))
+            .select(*other, *[F.col("j")[f.name].alias(name) for f, name in zip(schema.fields, [*fields, CORRUPT])]))
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ Every table gets an explicit folder, so a new session (or a new application with
 an empty catalog) can register it again over the existing data.
 
 Layer tables are appended to by streams through ``foreachBatch``: each
-micro-batch lands in its own ``ingest_batch`` partition and is written with
-dynamic partition overwrite, so a micro-batch replayed after a failure
-replaces its own earlier output instead of duplicating it.
+micro-batch lands in its own ``ingest_batch`` partition, which appears whole or
+not at all. A micro-batch replayed after a failure finds its partition and
+leaves it alone, so streams that read the table never see its rows again under
+new file names.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "ingest_batch"
 
@@ -90,30 +92,52 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_path(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder on the cluster file system (callers pass only folders they created)."""
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return rows["data_type"].rstrip("/")
+
+
 def append_batch(df: DataFrame, table: str, tag: str) -> None:
-    """Write one micro-batch into its own partition of `table`; a rerun with the same tag replaces it.
+    """Publish one micro-batch as a partition of `table`; if the tag is already there, it is kept as it is.
 
-    The partition is named statically, so the overwrite can only ever touch that one batch.
+    The files are written to a hidden folder first and put in place by a single rename.
     """
     spark = df.sparkSession
     spark.catalog.refreshTable(table)
-    cols = [c for c in spark.table(table).columns if c != BATCH_COLUMN]
-    view = f"batch_{uuid.uuid4().hex}"
-    df.select(*cols).createOrReplaceTempView(view)
-    try:
-        names = ", ".join(f"`{c}`" for c in cols)
+    location = table_location(spark, table)
+    target = f"{location}/{BATCH_COLUMN}={tag}"
+    if not path_exists(spark, target):
+        columns = [F.col(_quoted(f.name)).cast(f.dataType).alias(f.name) for f in spark.table(table).schema if f.name != BATCH_COLUMN]
         # REBALANCE lets adaptive execution write files of the advisory size instead of one small file
         # per input task (a micro-batch of many small landing files would otherwise stay many small files).
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH_COLUMN} = '{tag}') "
-                  f"SELECT /*+ REBALANCE */ {names} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+        staging = f"{location}/_staging-{uuid.uuid4().hex}"
+        df.select(*columns).hint("rebalance").write.parquet(staging)
+        fs, source = _fs_path(spark, staging)
+        if not fs.rename(source, _fs_path(spark, target)[1]):
+            raise RuntimeError(f"could not publish {target}")
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BATCH_COLUMN} = '{tag}')")
+    spark.catalog.refreshTable(table)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 @contextmanager

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadair.sources.landing import CORRUPT, READING_FIELDS, parse_lines, read_landing_lines
-from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_layers, register_table
+from roadair.sources.landing import CORRUPT, READING_FIELDS, column_of, parse_lines, read_landing_lines
+from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_layers, path_exists, register_table
 
 BRONZE_META = ("source_path", "line_no", "ingested_at")
 BRONZE_DDL = ("source_path STRING, line_no INT, ingested_at TIMESTAMP, "
@@ -33,13 +33,20 @@ def _quoted(name: str) -> str:
 
 def saved_fields(spark: SparkSession, layout: Layout) -> list[str] | None:
     """Reading fields of the saved bronze schema, or None when no schema is saved yet."""
-    try:
-        text = spark.read.text(layout.schema_path).first()
-    except Exception:
+    if not path_exists(spark, layout.schema_path):
         return None
+    text = spark.read.text(layout.schema_path).first()
     return json.loads(text[0])["fields"] if text else None
 
 
+def merged_columns(keys: list[str]) -> list[str]:
+    """Bronze columns for JSON keys: names that differ only in case share one, spelled as a reading field if it is one."""
+    by_name = {f.lower(): f for f in READING_FIELDS}
+    for key in keys:
+        by_name.setdefault(column_of(key).lower(), column_of(key))
+    return list(by_name.values())
+
+
 def save_fields(spark: SparkSession, layout: Layout, fields: list[str]) -> None:
     """Save the bronze reading fields where later runs read them."""
     payload = json.dumps({"fields": fields})
@@ -73,14 +80,11 @@ def prepare_bronze(spark: SparkSession, layout: Layout) -> None:
 def _evolve(batch: DataFrame, layout: Layout) -> list[str]:
     spark = batch.sparkSession
     current = bronze_fields(spark, layout)
-    known = {c.lower() for c in current} | {c.lower() for c in BRONZE_META} | {CORRUPT.lower(), BATCH_COLUMN}
-    keys = (batch.select(F.explode(F.json_object_keys("line")).alias("k")).distinct())
+    known = {c.lower() for c in current} | {CORRUPT.lower()}
+    objects = parse_lines(batch.withColumn("text", F.col("line")), ()).where(F.col(CORRUPT).isNull())
+    keys = objects.select(F.explode(F.json_object_keys("text")).alias("k")).distinct()
     # Distinct key names of one micro-batch: bounded by the width of the records, not by their number.
-    new, seen = [], set()
-    for (k,) in keys.orderBy("k").collect():
-        if k.lower() not in known and k.lower() not in seen:
-            new.append(k)
-            seen.add(k.lower())
+    new = [c for c in merged_columns([k for (k,) in keys.orderBy("k").collect()]) if c.lower() not in known]
     if new:
         spark.sql(f"ALTER TABLE {layout.bronze_table} ADD COLUMNS (" + ", ".join(f"{_quoted(k)} STRING" for k in new)
                   + ")")

@@ -40,7 +40,8 @@ GOLD_STREAM_DDL = ("sensor_id STRING, window_start TIMESTAMP, window_end TIMESTA
                    "avg_speed_kmh DOUBLE, avg_co2_level DOUBLE, is_critical_co2_alert INT, emitted_by STRING")
 ALERT_DDL = ("sensor_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, avg_co2_level DOUBLE, "
              "total_vehicles BIGINT, emitted_by STRING")
-_PARTS = ["vehicles", "speed_sum", "speed_n", "co2_sum", "co2_n"]
+_PARTS = ["vehicles", "speed_sum", "speed_n", "speed_total", "speed_rows", "co2_sum", "co2_n"]
+DAY_MICROS = 86_400_000_000
 CHUNK_MICROS = 3_600_000_000
 
 
@@ -69,7 +70,9 @@ def _step_maxima(steps: DataFrame, carry) -> DataFrame:
 
 
 def _finish(windows: DataFrame, length_us: int, threshold: float) -> DataFrame:
-    speed = F.when(F.col("speed_n") > 0, F.round(F.col("speed_sum") / F.col("speed_n"), 1).cast("double"))
+    # Exact unless a speed lies beyond the decimal's range; then over doubles, so that none is left out.
+    speed = (F.when(F.col("speed_n") < F.col("speed_rows"), F.round(F.col("speed_total") / F.col("speed_rows"), 1))
+             .when(F.col("speed_n") > 0, F.round(F.col("speed_sum") / F.col("speed_n"), 1).cast("double")))
     co2 = F.expr("CASE WHEN co2_n > 0 THEN CAST(signum(co2_sum) * ((2 * abs(co2_sum) + co2_n) div (2 * co2_n)) "
                  "AS DOUBLE) END")
     alert = F.when((F.col("co2_n") > 0) & (F.col("co2_sum") > F.lit(threshold) * F.col("co2_n")), 1).otherwise(0)
@@ -95,8 +98,10 @@ class WatermarkedGold:
 
     def _state(self, spark: SparkSession, batch_id: int):
         prev = f"{self.state_root}/v={batch_id - 1}"
-        if batch_id == 0 or not path_exists(spark, f"{prev}/carry"):
+        if batch_id == 0:
             return None, None
+        if not path_exists(spark, f"{prev}/carry"):
+            raise RuntimeError(f"the open windows of micro-batch {batch_id - 1} are missing: {prev}")
         carry = spark.read.parquet(f"{prev}/carry").first()["max_us"]
         return spark.read.parquet(f"{prev}/open"), carry
 
@@ -125,6 +130,8 @@ class WatermarkedGold:
                         F.sum(F.col("average_speed_kmh").try_cast(SPEED_DECIMAL)).cast("decimal(38,10)")
                         .alias("speed_sum"),
                         F.count(F.col("average_speed_kmh").try_cast(SPEED_DECIMAL)).alias("speed_n"),
+                        F.sum("average_speed_kmh").alias("speed_total"),
+                        F.count("average_speed_kmh").alias("speed_rows"),
                         F.sum(F.col("co2_level_ppm").cast("bigint")).alias("co2_sum"),
                         F.count("co2_level_ppm").alias("co2_n")))
         merged = partial if opened is None else partial.unionByName(opened)
@@ -139,26 +146,21 @@ class WatermarkedGold:
         still_open = merged.where(~closes)
 
         # The step that closed each window: the first file after which the watermark reached its end.
-        # Window ends lie on a grid, so each step is expanded into the grid points it newly passes
-        # (bounded by the event-time span, not by data volume) and joined on equality.
-        grid = F.lit(self.length_us)
-        crossings = (steps.where(F.col("upto_us") > F.coalesce("before_us", F.lit(-(2 ** 62))))
-                     .select("source_path", "chunk", "order",
-                             (F.col("upto_us") - F.lit(self.lateness_us)).alias("hi"),
-                             (F.col("before_us") - F.lit(self.lateness_us)).alias("lo")))
-        lo_bound = closed.agg(F.min(window_end_us)).first()[0]
-        if lo_bound is not None:
-            lo = F.coalesce(F.col("lo"), F.lit(lo_bound - self.length_us))
-            first_point = F.floor(lo / grid) * grid + grid
-            last_point = F.floor(F.col("hi") / grid) * grid
-            points = (crossings.where(last_point >= first_point)
-                      .select("source_path", "chunk", "order",
-                              F.explode(F.sequence(first_point, last_point, grid)).alias("end_us")))
-            first_closer = (points.groupBy("end_us")
-                            .agg(F.min_by("source_path", F.struct("chunk", "order")).alias("emitted_by")))
-            closed = (closed.withColumn("end_us", window_end_us).join(first_closer, "end_us", "left").drop("end_us"))
-        else:
-            closed = closed.withColumn("emitted_by", F.lit(None).cast("string"))
+        # Steps are matched with the window ends they pass day by day, within the days that hold such ends.
+        ends = closed.select(window_end_us.alias("end_us")).distinct()
+        span = ends.agg(F.min("end_us").alias("first"), F.max("end_us").alias("last"))
+        day = lambda us: F.floor(us / F.lit(DAY_MICROS))
+        passed = (steps.where(F.col("upto_us") > F.coalesce("before_us", F.lit(-(2 ** 62))))
+                  .select("source_path", "chunk", "order", (F.col("upto_us") - F.lit(self.lateness_us)).alias("hi"),
+                          (F.col("before_us") - F.lit(self.lateness_us)).alias("lo"))
+                  .crossJoin(F.broadcast(span))  # span is a single row
+                  .withColumn("lo", F.greatest(F.coalesce("lo", F.col("first") - 1), F.col("first") - 1))
+                  .withColumn("until", F.least("hi", "last")).where("until > lo")
+                  .select("source_path", "chunk", "order", "lo", "hi", F.explode(F.sequence(day(F.col("lo")), day(F.col("until")))).alias("day")))
+        first_closer = (ends.withColumn("day", day(F.col("end_us"))).join(passed, "day")
+                        .where((F.col("end_us") > F.col("lo")) & (F.col("end_us") <= F.col("hi")))
+                        .groupBy("end_us").agg(F.min_by("source_path", F.struct("chunk", "order")).alias("emitted_by")))
+        closed = closed.withColumn("end_us", window_end_us).join(first_closer, "end_us", "left").drop("end_us")
 
         tag = f"w{batch_id:09d}"
         gold = _finish(closed, self.length_us, self.threshold).persist()

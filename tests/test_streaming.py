@@ -175,7 +175,7 @@ def test_corrupt_lines_and_compaction(spark, scratch):
     rel = "json_stream/b00/traffic_2_0000002.json"
     assert bad == [(rel, 6, '{"sensor_id": "SENSOR_LISBOA_03", "time', 39), (rel, 7, "42", 2)]
     # The same through the distributed path used when many files hold corrupt lines.
-    name2 = medallion.quarantine_corrupt_lines(spark, layout, landing, f"{scratch}/corrupt2", max_named_files=0)
+    name2 = medallion.quarantine_corrupt_lines(spark, layout, landing, f"{scratch}/corrupt2")
     assert sorted((r.path, r.line_no, r.line, r.chars) for r in spark.table(name2).collect()) == bad
     out = f"{scratch}/compacted"
     medallion.compact_landing(spark, landing, out)
