@@ -10,9 +10,13 @@ LINES = ['{"sensor_id": "a"}', '{"sensor_id": "a"} junk', '{"a":1} {"b":2}', '{"
          '{"a": "}"}', '{"a": "} x"}', '{"a":1} // c', '{"sensor_id": "x", "sensor_id": "y"}']
 
 
+def _refuse(constant):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _is_object(line):
     try:
-        return isinstance(json.loads(line), dict)
+        return isinstance(json.loads(line, parse_constant=_refuse), dict)
     except ValueError:
         return False
 
