@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadair.llm.stored import stored
+
 
 def tempered_weights(docs: DataFrame, source: str = "source", exponent: float = 0.5) -> DataFrame:
     """Target weight of each source: its number of documents to the power ``exponent``.
@@ -65,7 +67,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 11, doc_id: str =
     one draw; a null source is a source like any other; a source that ``rates``
     lacks is left out. An empty table stays empty.
     """
-    steps = rates.where("rate > 0").select(F.col("source").alias("name"), poisson_steps(F.col("rate")).alias("steps"))
+    # Written first, so that its size is known before the join: a small table is broadcast and no text moves for it.
+    steps = stored(rates.where("rate > 0").select(F.col("source").alias("name"), poisson_steps(F.col("rate")).alias("steps")), "mix-steps")
     given = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         F.col(source).alias("own"), F.col(doc_id).alias("id"))
     drawn = given.join(steps, F.col("own").eqNullSafe(F.col("name"))).withColumn("u", uniform(seed, F.col("id")))
