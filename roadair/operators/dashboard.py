@@ -92,3 +92,24 @@ def sensor_directory(silver_flagged: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("readings"), F.max("has_humidity").alias("has_humidity"))
             .select("sensor_id", city_of("sensor_id").alias("city"), "first_seen", "last_seen", "readings",
                     F.coalesce("has_humidity", F.lit(False)).alias("has_humidity")))
+
+
+def speed_congestion(gold: DataFrame, share: str = "0.7") -> DataFrame:
+    """Windows whose mean speed is below `share` of the sensor's usual speed at that UTC hour of day.
+
+    The usual speed is the mean over all the sensor's windows at that hour.
+    Gold speeds have one decimal, so the comparison is exact; speeds too large
+    for a decimal are compared as doubles.
+    """
+    same_hour = Window.partitionBy("sensor_id", utc_hour_of_day("window_start"))
+    exact = F.col("avg_speed_kmh").try_cast("decimal(18,1)")
+    known = gold.where(F.col("avg_speed_kmh").isNotNull()).select(
+        "*", exact.alias("_speed"), F.count("avg_speed_kmh").over(same_hour).alias("_n"), F.count(exact).over(same_hour).alias("_exact"),
+        F.sum(exact).over(same_hour).alias("_sum"), F.avg("avg_speed_kmh").over(same_hour).alias("_mean"))
+    usual = F.when(F.col("_exact") == F.col("_n"), F.col("_sum").cast("double") / F.col("_n")).otherwise(F.col("_mean"))
+    below = F.when(F.col("_exact") == F.col("_n"),
+                   F.col("_speed") * F.col("_n").cast("decimal(12,0)") < F.lit(share).cast("decimal(4,3)") * F.col("_sum").cast("decimal(30,1)"))
+    return (known.withColumn("usual_speed_kmh", usual)
+            .where((F.col("usual_speed_kmh") > 0) & below.otherwise(F.col("avg_speed_kmh") < float(share) * F.col("_mean")))
+            .select("sensor_id", "window_start", "avg_speed_kmh", "usual_speed_kmh", "total_vehicles", "avg_co2_level",
+                    "is_critical_co2_alert"))

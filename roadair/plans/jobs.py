@@ -71,6 +71,11 @@ def dashboard_alert_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.alert_kpis(gold_all(spark, data_dir))
 
 
+def sensor_speed_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows much slower than the sensor's usual speed at that hour, beside their CO2 level."""
+    return dashboard.speed_congestion(gold_all(spark, data_dir))
+
+
 def dashboard_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: vehicles beside the mean of window CO2 levels."""
     return dashboard.trend(gold_all(spark, data_dir))

@@ -213,6 +213,15 @@ SELECT city, window_start, count(*) AS sensors_reporting, CAST(sum(is_critical_c
 FROM (SELECT *, {_city('sensor_id')} AS city FROM {_GOLD}) WHERE city IS NOT NULL GROUP BY ALL
 """
 
+SPEED_CONGESTION_SQL = f"""
+WITH g AS (SELECT *, CAST(avg_speed_kmh AS DECIMAL(18,1)) AS speed, epoch_us(window_start) // 3600000000 % 24 AS hour
+           FROM {_GOLD} WHERE avg_speed_kmh IS NOT NULL),
+     usual AS (SELECT sensor_id, hour, sum(speed) AS total, count(*) AS n FROM g GROUP BY ALL)
+SELECT sensor_id, window_start, avg_speed_kmh, CAST(total AS DOUBLE) / n AS usual_speed_kmh, total_vehicles, avg_co2_level,
+       is_critical_co2_alert
+FROM g JOIN usual USING (sensor_id, hour) WHERE total > 0 AND CAST(speed * 10 AS HUGEINT) * 10 * n < CAST(total * 10 AS HUGEINT) * 7
+"""
+
 SENSOR_DIRECTORY_SQL = f"""
 SELECT sensor_id, {_city('sensor_id')} AS city, min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen,
        count(*) AS readings, bool_or(has_h) AS has_humidity

@@ -22,6 +22,7 @@ CASES = {
     "co2_alert_episodes": R.ALERT_EPISODES_SQL,
     "city_alert_windows": R.CITY_ALERT_WINDOWS_SQL,
     "sensor_directory": R.SENSOR_DIRECTORY_SQL,
+    "sensor_speed_congestion": R.SPEED_CONGESTION_SQL,
     "arrival_delay_report": R.ARRIVAL_DELAY_REPORT_SQL,
     "sensor_window_coverage": R.WINDOW_COVERAGE_SQL,
     "sensor_silence_gaps": R.SILENCE_GAPS_SQL,
