@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
@@ -20,12 +21,33 @@ from pyspark.sql import functions as F
 from roadair.llm.stored import stored
 
 RUN = 3
-#: A sentence goes on as a new one after so many words, so that text without full stops is compared too.
+#: A sentence goes on as a new one after so many words at the latest.
 LONGEST_SENTENCE = 12
+#: Where a long sentence may be cut depends on so many words before and after the cut, and on nothing else.
+REACH = 4
 #: Runs with fewer words repeat by chance.
 LEAST_WORDS = 12
 _ENDS = re.compile(r"[.!?]+\s+|\n+")
-_MANY_WORDS = re.compile(r"(?:\S+\s+){%d}" % LONGEST_SENTENCE)
+_WORDS = re.compile(r"\s*\S+\s*")
+
+
+def phrase_ends(words: list[str]) -> list[int]:
+    """Numbers of words after which a long sentence is cut.
+
+    A cut follows the word whose hash is the smallest for ``REACH`` words around,
+    so a passage is cut alike wherever it stands, also when its first sentence
+    begins differently.
+    """
+    keys = [crc32(w.strip().lower().encode()) for w in words]
+    ends, last = [], 0
+    for k in range(REACH, len(words) - 1):
+        key = keys[k]
+        smallest = (key < keys[k - 1] and key <= keys[k + 1] and k + REACH < len(words) - 1
+                    and key < min(keys[k - REACH:k]) and key <= min(keys[k + 1:k + REACH + 1]))
+        if smallest or k + 1 - last == LONGEST_SENTENCE:
+            last = k + 1
+            ends.append(last)
+    return ends
 
 
 def sentences(text: str) -> list[str]:
@@ -33,12 +55,11 @@ def sentences(text: str) -> list[str]:
     cuts = [0, *(m.end() for m in _ENDS.finditer(text)), len(text)]
     pieces = []
     for start, end in zip(cuts, cuts[1:]):
-        if end - start > 2 * LONGEST_SENTENCE:
-            for m in _MANY_WORDS.finditer(text, start, end):
-                if m.end() < end:
-                    pieces.append(text[start:m.end()])
-                    start = m.end()
-        if start < end:
+        words = _WORDS.findall(text, start, end) if end - start > 4 * REACH else ()
+        if len(words) > 2 * REACH + 1:
+            ends = phrase_ends(words)
+            pieces += ["".join(words[a:b]) for a, b in zip([0, *ends], [*ends, len(words)])]
+        elif start < end:
             pieces.append(text[start:end])
     return pieces
 

@@ -39,6 +39,18 @@ def test_passages_are_removed_from_all_but_the_first_document(spark, stop):
     assert {r.doc_id for r in remove_repeated_runs(docs, changed_only=True).collect()} == {1, 2, 3, 4, 5}
 
 
+@pytest.mark.parametrize("stop", [9, 17, 200])
+def test_passages_inside_other_sentences_are_removed(spark, stop):
+    passages = [prose(300 + n, 60, stop).rstrip(".") for n in range(20)]
+    rows = [(20 * k + n, f"{prose(900 + 20 * k + n, 41 + k)[:-1]} {passage} and {prose(500 + 20 * k + n, 30)}")
+            for k in range(4) for n, passage in enumerate(passages)]
+    found = {r.doc_id: r.text for r in remove_repeated_runs(spark.createDataFrame([(*r, "d", 1) for r in rows], DOCS)).collect()}
+    for i, text in rows:
+        words = passages[i % 20].split()
+        left = sum(" ".join(words[k:k + 5]) in found[i] for k in range(56))
+        assert (found[i] == text) if i < 20 else left < 40
+
+
 def test_removal_equals_brute_force(spark):
     random.seed(5)
     lines = [prose(k, random.randrange(3, 15)) for k in range(30)]
