@@ -25,23 +25,20 @@ GOLD_COLUMNS = ["sensor_id", "window_start", "window_end", "total_vehicles", "av
 
 CO2_SUM_SQL = "SUM(CAST(co2_level_ppm AS BIGINT))"
 CO2_COUNT_SQL = "COUNT(co2_level_ppm)"
-TOTAL_VEHICLES_SQL = "CAST(SUM(vehicle_count) AS BIGINT)"
-AVG_SPEED_SQL = mean_sql("average_speed_kmh", 1)
-AVG_CO2_SQL = ratio_round_sql(CO2_SUM_SQL, CO2_COUNT_SQL, 0)
 
 
-def alert_sql(threshold: float = CO2_THRESHOLD) -> str:
-    """1 when the unrounded CO2 mean exceeds the threshold, else 0 (also when there is no CO2 value)."""
-    return f"CASE WHEN {CO2_COUNT_SQL} > 0 AND {CO2_SUM_SQL} > {threshold} * {CO2_COUNT_SQL} THEN 1 ELSE 0 END"
+def metric_sql(threshold: float = CO2_THRESHOLD, vehicles: str = "vehicle_count", speed: str = "average_speed_kmh",
+               co2: str = "co2_level_ppm") -> dict[str, str]:
+    """Aggregate SQL for each gold measure, in output order, over the named silver columns.
 
-
-def metric_sql(threshold: float = CO2_THRESHOLD) -> dict[str, str]:
-    """Aggregate SQL for each gold measure, in output order."""
+    The alert is 1 when the unrounded CO2 mean exceeds the threshold, else 0 (also when there is no CO2 value).
+    """
+    total, count = f"SUM(CAST({co2} AS BIGINT))", f"COUNT({co2})"
     return {
-        "total_vehicles": TOTAL_VEHICLES_SQL,
-        "avg_speed_kmh": AVG_SPEED_SQL,
-        "avg_co2_level": AVG_CO2_SQL,
-        "is_critical_co2_alert": alert_sql(threshold),
+        "total_vehicles": f"CAST(SUM({vehicles}) AS BIGINT)",
+        "avg_speed_kmh": mean_sql(speed, 1),
+        "avg_co2_level": ratio_round_sql(total, count, 0),
+        "is_critical_co2_alert": f"CASE WHEN {count} > 0 AND {total} > {threshold} * {count} THEN 1 ELSE 0 END",
     }
 
 

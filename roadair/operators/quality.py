@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadair.functions.ids import silver_id
-from roadair.functions.parsing import is_blank, parse_int, parse_number, parse_timestamp
+from roadair.functions.parsing import is_blank, parse_count, parse_int, parse_number, parse_timestamp
+from roadair.operators.silver import silver_keep_condition
+from roadair.sources.landing import CORRUPT, parse_lines
 
 # Raw fields profiled, with the rule silver applies to read each (None: any text is accepted).
 PROFILED_FIELDS = ("sensor_id", "timestamp", "vehicle_count", "average_speed_kmh", "co2_level_ppm", "humidity_pct")
@@ -160,3 +162,22 @@ def arrival_delay_report(delays: DataFrame) -> DataFrame:
                  F.max(d).alias("max_us"))
             .select("sensor_id", "readings", "late_5m", "late_1h", "early",
                     F.expr("max_us div 1000000").cast("bigint").alias("max_delay_s")))
+
+
+def landing_reconciliation(files: DataFrame) -> DataFrame:
+    """Per landing file, where its lines ended up: corrupt, rejected by silver, in silver, or in silver without a time.
+
+    `files`: ``source_path`` and ``body``. A file without lines has a row of
+    zeros. ``vehicles`` counts what the file adds to gold.
+    """
+    lines = files.select("source_path", F.explode(F.split("body", "\n", -1)).alias("line"))
+    parsed = parse_lines(lines.withColumn("filled", ~is_blank("line")))
+    count, timed = parse_count("vehicle_count"), parse_timestamp(F.col("timestamp")).isNotNull()
+    corrupt, kept = F.col(CORRUPT).isNotNull(), silver_keep_condition()
+    rows = parsed.select("source_path", "filled", (F.col("filled") & corrupt).alias("corrupt"), (F.col("filled") & kept).alias("kept"),
+                         timed.alias("timed"), count.alias("vehicles"))
+    return (rows.groupBy(F.col("source_path").alias("path"))
+            .agg(F.count_if("filled").alias("lines"), F.count_if("corrupt").alias("corrupt"),
+                 F.count_if(F.col("filled") & ~F.col("corrupt") & ~F.col("kept")).alias("rejected"),
+                 F.count_if("kept").alias("silver"), F.count_if(F.col("kept") & ~F.col("timed")).alias("untimed"),
+                 F.coalesce(F.sum(F.when(F.col("kept") & F.col("timed"), F.col("vehicles"))), F.lit(0)).cast("bigint").alias("vehicles")))

@@ -77,10 +77,8 @@ def threshold_sensitivity(gold_with_sums: DataFrame, start: int = 400, stop: int
                    F.count_if("alerts").alias("alert_windows"),
                    F.count_distinct(F.when(F.col("alerts"), F.col("sensor_id"))).alias("sensors")))
     grid = spark.range(start, stop + 1, step).select(F.col("id").cast("int").alias("threshold"))
-    # A window without CO2 never alerts; every threshold sees the same window count.
-    total = gold_with_sums.where(F.col("co2_n") > 0).agg(F.count(F.lit(1))).scalar()
     return (grid.join(counts, "threshold", "left")
-            .select("threshold", total.cast("bigint").alias("windows"),
+            .select("threshold", F.coalesce("windows", F.lit(0)).cast("bigint").alias("windows"),
                     F.coalesce("alert_windows", F.lit(0)).cast("bigint").alias("alert_windows"),
                     F.coalesce("sensors", F.lit(0)).cast("bigint").alias("sensors")))
 

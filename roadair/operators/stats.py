@@ -161,3 +161,23 @@ def _solve_ols(t: dict) -> dict:
     c = (ssy * svv - svy * svs) / det
     a = (d["y"] - b * d["v"] - c * d["s"]) / n
     return {"intercept": float(a), "vehicle_count": float(b), "average_speed_kmh": float(c)}
+
+
+def traffic_co2_lag(gold: DataFrame, longest_minutes: int = 60, step_minutes: int = 5) -> DataFrame:
+    """Per city and delay, how closely the CO2 level follows the traffic that long before (Pearson correlation).
+
+    Traffic is the vehicles of all the city's sensors in a window, CO2 the mean
+    of their window means. ``correlation`` is NULL with fewer than two pairs
+    or when one side never changes.
+    """
+    cities = (gold.withColumn("city", city_of("sensor_id")).where(F.col("city").isNotNull()).groupBy("city", "window_start")
+              .agg(F.sum("total_vehicles").cast("double").alias("vehicles"), F.avg("avg_co2_level").alias("co2")))
+    lags = F.explode(F.sequence(F.lit(0), F.lit(longest_minutes), F.lit(step_minutes)))
+    earlier = cities.select("city", "window_start", "vehicles", lags.alias("lag_minutes")).select(
+        "city", "vehicles", "lag_minutes", (F.col("window_start") + F.make_dt_interval(mins=F.col("lag_minutes"))).alias("window_start"))
+    pairs = earlier.join(cities.select("city", "window_start", "co2"), ["city", "window_start"], "left")
+    paired = F.when(F.col("co2").isNotNull(), F.col("vehicles"))
+    shared = F.try_divide(F.covar_pop(paired, "co2"), F.stddev_pop(paired) * F.stddev_pop("co2"))
+    return (pairs.groupBy("city", "lag_minutes").agg(F.count("co2").alias("pairs"), shared.alias("r"))
+            .select("city", "lag_minutes", "pairs",
+                    F.when((F.col("pairs") > 1) & F.col("r").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))).alias("correlation")))

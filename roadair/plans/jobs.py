@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadair.operators import dashboard, quality, rollups, stats
+from roadair.operators import dashboard, quality, revisions, rollups, stats
 from roadair.operators.gold import GOLD_COLUMNS, window_metrics
 from roadair.operators.silver import SILVER_COLUMNS, clean_readings, rejected_readings
 from roadair.session import use_utc
@@ -190,6 +190,24 @@ def rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_readings(tables.readings(spark, data_dir))
 
 
+def late_reading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day: gold windows that late readings revised or created, and the change in alerts."""
+    history = tables.silver_history(spark, data_dir).select(*SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("ingested_at"))
+    return revisions.late_impact(history.unionByName(silver_from_readings(spark, data_dir, keep=("ingested_at",))))
+
+
+def traffic_co2_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: how closely CO2 follows traffic at delays of up to an hour."""
+    return stats.traffic_co2_lag(gold_all(spark, data_dir))
+
+
+def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file, in its latest version: what became of every line."""
+    use_utc(spark)
+    latest = tables.landing_files(spark, data_dir).groupBy(F.col("path").alias("source_path")).agg(F.max_by("body", "modified_at").alias("body"))
+    return quality.landing_reconciliation(latest)
+
+
 def sensor_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors grouped by the shape of their daily traffic and CO2 profile."""
     from roadair.operators.models import cluster_profiles

@@ -18,7 +18,7 @@ from roadair.operators.silver import SILVER_COLUMNS
 from roadair.plans.medallion import publish_gold, read_gold
 from roadair.session import new_run_dir, use_utc
 from roadair.sources import tables
-from roadair.sources.layout import Layout
+from roadair.sources.layout import BATCH_COLUMN, Layout
 from roadair.streaming.silver import run_silver, seed_silver
 
 
@@ -89,7 +89,6 @@ def audit_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that silver ``processed_at`` and gold ``updated_at`` stamps fall inside the run that made them."""
     import datetime as dt
 
-    from roadair.sources.layout import BATCH_COLUMN
     layout = fresh_layout(spark, "audit")
     seed_silver(spark, layout, tables.silver_history(spark, data_dir))
     start = dt.datetime.now(dt.timezone.utc)
@@ -187,3 +186,11 @@ def silver_stream_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     if query.exception():
         raise RuntimeError(f"silver stream failed: {query.exception()}")
     return spark.table(layout.silver_table).select(*SILVER_COLUMNS)
+
+
+def silver_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the readings into a silver table that keeps each distinct reading once, with its first arrival."""
+    from roadair.streaming.silver import once_table, run_silver_once
+    layout = fresh_layout(spark, "silver_once")
+    run_silver_once(spark, layout, bronze=readings_as_bronze(spark, data_dir))
+    return spark.table(once_table(layout)).drop(BATCH_COLUMN)

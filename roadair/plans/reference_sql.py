@@ -343,3 +343,50 @@ SELECT sensor_id, strftime(make_timestamp(epoch_us(event_timestamp)), '%Y-%m-%dT
        vehicle_count, average_speed_kmh, co2_level_ppm
 FROM silver_traffic
 """
+
+
+def _late_impact_sql() -> str:
+    history = f"SELECT {_SILVER_COLS}, NULL::TIMESTAMPTZ AS ingested_at FROM silver_traffic"
+    rows = f"({history} UNION ALL SELECT {_SILVER_COLS}, ingested_at FROM ({SILVER_FROM_READINGS_SQL}))"
+    start = _window("event_timestamp", 5)
+    flagged = (f"SELECT *, {start} AS w, coalesce(epoch_us(ingested_at) > epoch_us({start}) + 900000000, false) AS late "
+               f"FROM {rows} WHERE event_timestamp IS NOT NULL")
+    measures = ("total_vehicles", "avg_speed_kmh", "avg_co2_level", "is_critical_co2_alert")
+    differs = " OR ".join(f"a.{m} IS DISTINCT FROM b.{m}" for m in measures)
+    return f"""
+WITH flagged AS ({flagged}),
+     late AS (SELECT sensor_id, w, count(*) AS n FROM flagged WHERE late GROUP BY ALL)
+SELECT a.sensor_id, CAST(a.window_start AS DATE) AS day, sum(l.n) AS late_readings,
+       count(*) FILTER (b.sensor_id IS NOT NULL AND ({differs})) AS revised_windows,
+       count(*) FILTER (b.sensor_id IS NULL) AS new_windows,
+       sum(a.is_critical_co2_alert - coalesce(b.is_critical_co2_alert, 0)) AS alert_change
+FROM ({gold_sql("SELECT * FROM flagged")}) a
+JOIN late l ON l.sensor_id = a.sensor_id AND l.w = a.window_start
+LEFT JOIN ({gold_sql("SELECT * FROM flagged WHERE NOT late")}) b ON b.sensor_id = a.sensor_id AND b.window_start = a.window_start
+GROUP BY ALL
+"""
+
+
+# What late readings changed in gold, per sensor and day.
+LATE_IMPACT_SQL = _late_impact_sql()
+
+# Correlation of a city's traffic with its CO2 level 0 to 60 minutes later.
+TRAFFIC_CO2_LAG_SQL = f"""
+WITH cities AS (SELECT {_city('sensor_id')} AS city, window_start AS t, sum(total_vehicles) AS v, avg(avg_co2_level) AS c
+                FROM ({GOLD_WINDOWS_SQL}) WHERE {_city('sensor_id')} IS NOT NULL GROUP BY ALL)
+SELECT a.city, CAST(lag AS INTEGER) AS lag_minutes, count(b.c) AS pairs,
+       CASE WHEN count(b.c) > 1 AND min(b.c) < max(b.c) AND min(a.v) FILTER (b.c IS NOT NULL) < max(a.v) FILTER (b.c IS NOT NULL)
+            THEN corr(b.c, a.v) END AS correlation
+FROM cities a CROSS JOIN range(0, 61, 5) lags(lag)
+LEFT JOIN cities b ON b.city = a.city AND b.t = a.t + lag * INTERVAL 1 MINUTE
+GROUP BY ALL
+"""
+
+# The first arrival of every distinct reading.
+READINGS_ONCE_SQL = f"""
+SELECT sensor_id, event_timestamp, vehicle_count, average_speed_kmh, co2_level_ppm, event_date,
+       source_file AS first_file, ingested_at AS first_ingested_at
+FROM ({SILVER_FROM_READINGS_SQL})
+QUALIFY row_number() OVER (PARTITION BY sensor_id, event_timestamp, vehicle_count, average_speed_kmh, co2_level_ppm
+                           ORDER BY ingested_at, source_file, event_date NULLS LAST) = 1
+"""

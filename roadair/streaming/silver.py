@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadair.operators.silver import (
@@ -114,3 +115,41 @@ def run_silver(spark: SparkSession, layout: Layout, strict: bool = False, quaran
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(f"silver stream failed: {query.exception()}")
+
+
+READING = ["sensor_id", "event_timestamp", "vehicle_count", "average_speed_kmh", "co2_level_ppm"]
+ONCE_SCHEMA = ("sensor_id STRING, event_timestamp TIMESTAMP, vehicle_count INT, average_speed_kmh DOUBLE, co2_level_ppm INT, "
+               "event_date DATE, first_file STRING, first_ingested_at TIMESTAMP")
+
+
+def once_table(layout: Layout) -> str:
+    return f"{layout.namespace('silver')}.{layout.table}_once"
+
+
+def _append_new(layout: Layout, tag_prefix: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrival = F.struct("ingested_at", "source_path", F.col("event_date").isNull().alias("undated"), "event_date")
+        firsts = (clean_readings(spread(batch), keep=("ingested_at", "source_path")).groupBy(*READING).agg(F.min(arrival).alias("a"))
+                  .select(*READING, "a.event_date", F.col("a.source_path").alias("first_file"), F.col("a.ingested_at").alias("first_ingested_at")))
+        known = batch.sparkSession.table(once_table(layout)).select(*[F.col(c).alias(f"known_{c}") for c in READING])
+        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in READING]
+        append_batch(firsts.join(known, same, "left_anti"), once_table(layout), f"{tag_prefix}{batch_id:09d}")
+    return write
+
+
+def run_silver_once(spark: SparkSession, layout: Layout, bronze: DataFrame | None = None, tag_prefix: str = "o",
+                    checkpoint: str = "silver_once") -> None:
+    """Append every reading not seen before to a silver table that holds each one once, then return.
+
+    Readings are equal when their typed values are, null included, however they
+    were written. A copy is recognised by the table itself, so neither its
+    delay nor a restart matters, and the stream keeps no state. Micro-batches
+    must come in order of arrival for ``first_file`` to be the first.
+    """
+    if bronze is None:
+        bronze = bronze_stream(spark, layout)
+    ensure_layers(spark, layout)
+    register_table(spark, once_table(layout), ONCE_SCHEMA, layout.data_path("silver", "traffic_once"))
+    query = (bronze.writeStream.foreachBatch(_append_new(layout, tag_prefix))
+             .option("checkpointLocation", layout.checkpoint(checkpoint)).trigger(availableNow=True).start())
+    query.awaitTermination()
