@@ -113,16 +113,42 @@ def key_of(column: str) -> str:
     return column.removesuffix(SENT) if column.removesuffix(SENT).lower() in OWN_COLUMNS else column
 
 
+# Numbers the parser writes back differently: trailing zeros, exponents, minus zero, very small, large or long ones.
+_REWRITTEN = (r"[:,\[\s](?:-0|-?[0-9]+(?:\.(?:00|[0-9]*0(?![0-9]))|(?:\.[0-9]+)?[eE])|-?[0-9]{7,}\.|-?[0-9.]{16})")
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+# Private-use characters that mark where a number begins and ends.
+_OPEN, _CLOSE = "\ue000", "\ue001"
+
+
+def _numbers_as_text(line: "F.Column") -> "F.Column":
+    """The line with every number outside a string as a marked string."""
+    marked = F.regexp_replace(line, F.lit(_STRING_OR_NUMBER), F.lit(f"$1{_OPEN}$2{_CLOSE}"))
+    marked = F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit(""))
+    return F.replace(F.replace(marked, F.lit(_OPEN), F.lit(f'"{_OPEN}')), F.lit(_CLOSE), F.lit(f'{_CLOSE}"'))
+
+
+def _unmarked(value: "F.Column") -> "F.Column":
+    return F.regexp_replace(value, f'"?{_OPEN}([^{_CLOSE}]*){_CLOSE}"?', "$1")
+
+
 def parse_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
     """Parse each line as a JSON object into text columns `fields`; unparseable lines go to ``_corrupt_record``.
 
     Strings are decoded; numbers and nested values keep their JSON text; a JSON
-    null or a missing key is NULL.
+    null or a missing key is NULL. Lines with numbers such as 12.50 or 1e2,
+    which the parser would rewrite, are parsed once more with numbers as text.
     """
     schema = reading_schema([key_of(f) for f in fields])
     other = [c for c in lines.columns if c != "line"]
-    return (lines.select(*other, _parsed("line", schema).alias("j"))
-            .select(*other, *[F.col("j")[f.name].alias(name) for f, name in zip(schema.fields, [*fields, CORRUPT])]))
+    line = F.col("line")
+    if not fields:
+        return lines.select(*other, _parsed("line", schema)[CORRUPT].alias(CORRUPT))
+    rewritten = line.rlike(_REWRITTEN) & ~line.contains(_OPEN)
+    parsed = lines.select(*other, _parsed("line", schema).alias("j"),
+                          F.when(rewritten, F.from_json(_numbers_as_text(line), schema, JSON_OPTIONS)).alias("as_text"))
+    valid = F.col("j")[CORRUPT].isNull() & F.col("as_text").isNotNull()
+    values = [F.when(valid, _unmarked(F.col("as_text")[f.name])).otherwise(F.col("j")[f.name]) for f in schema.fields[:-1]]
+    return parsed.select(*other, *[v.alias(name) for v, name in zip(values, fields)], F.col("j")[CORRUPT].alias(CORRUPT))
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:

@@ -114,10 +114,11 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows["data_type"].rstrip("/")
 
 
-def append_batch(df: DataFrame, table: str, tag: str) -> None:
+def append_batch(df: DataFrame, table: str, tag: str, cluster_by: str | None = None) -> None:
     """Publish one micro-batch as a partition of `table`; if the tag is already there, it is kept as it is.
 
     The files are written to a hidden folder first and put in place by a single rename.
+    Rows with like values of `cluster_by` lie together, so that reads which filter on it skip most of the files.
     """
     spark = df.sparkSession
     spark.catalog.refreshTable(table)
@@ -128,7 +129,9 @@ def append_batch(df: DataFrame, table: str, tag: str) -> None:
         # REBALANCE lets adaptive execution write files of the advisory size instead of one small file
         # per input task (a micro-batch of many small landing files would otherwise stay many small files).
         staging = f"{location}/_staging-{uuid.uuid4().hex}"
-        df.select(*columns).hint("rebalance").write.parquet(staging)
+        rows = df.select(*columns)
+        rows = rows.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by) if cluster_by else rows.hint("rebalance")
+        rows.write.parquet(staging)
         fs, source = _fs_path(spark, staging)
         if not fs.rename(source, _fs_path(spark, target)[1]):
             raise RuntimeError(f"could not publish {target}")

@@ -43,7 +43,7 @@ def prepare_silver(spark: SparkSession, layout: Layout, bronze_schema=None) -> N
 def seed_silver(spark: SparkSession, layout: Layout, history: DataFrame, tag: str = "history") -> None:
     """Load silver rows made by earlier runs (for example when moving a deployment)."""
     prepare_silver(spark, layout)
-    append_batch(history.select(*SILVER_COLUMNS), layout.silver_table, tag)
+    append_batch(history.select(*SILVER_COLUMNS), layout.silver_table, tag, cluster_by="event_date")
 
 
 def _writer(layout: Layout, strict: bool, quarantine: bool, tag_prefix: str):
@@ -52,7 +52,7 @@ def _writer(layout: Layout, strict: bool, quarantine: bool, tag_prefix: str):
         batch = spread(batch)
         if quarantine:
             batch = batch.persist()
-        append_batch(clean_readings(batch, strict=strict), layout.silver_table, tag)
+        append_batch(clean_readings(batch, strict=strict), layout.silver_table, tag, cluster_by="event_date")
         if quarantine:
             rejects = rejected_readings(batch.drop(BATCH_COLUMN))
             append_batch(rejects, layout.quarantine_table, tag)
@@ -71,7 +71,7 @@ def bronze_stream(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def _append_typed(layout: Layout, tag_prefix: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, layout.silver_table, f"{tag_prefix}{batch_id:09d}")
+        append_batch(batch, layout.silver_table, f"{tag_prefix}{batch_id:09d}", cluster_by="event_date")
     return write
 
 

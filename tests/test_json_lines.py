@@ -29,3 +29,12 @@ def test_object_lines_match_json_module(spark):
     last = {r.src: r.sensor_id for r in rows}
     assert last['{"sensor_id": "x", "sensor_id": "y"}'] == "y"
     assert all(r._corrupt_record == r.src for r in rows if not got[r.src])
+
+
+def test_numbers_keep_their_text(spark):
+    numbers = ["12.50", "1e2", "-0", "0.0001", "12345678.9", "100.0", "7", "-3.25", "123456789012345678901", "0.12345678901234567890"]
+    lines = [f'{{"sensor_id": "n 1.50, 2.0", "vehicle_count": {n}, "timestamp": {{"at": [{n}, "x 1.0"]}}}}' for n in numbers]
+    rows = parse_lines(spark.createDataFrame(list(zip(numbers, lines)), "n string, line string")).collect()
+    assert {r.n: r.vehicle_count for r in rows} == {n: n for n in numbers}
+    assert {r.n: r.timestamp for r in rows} == {n: f'{{"at":[{n},"x 1.0"]}}' for n in numbers}
+    assert {r.sensor_id for r in rows} == {"n 1.50, 2.0"}

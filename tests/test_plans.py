@@ -2,9 +2,13 @@
 
 import re
 
+from roadair.operators.revisions import touched_windows
 from roadair.operators.silver import clean_readings
+from roadair.operators.upsert import near_days
 from roadair.plans import jobs
+from roadair.plans.pipeline_jobs import fresh_layout
 from roadair.sources import tables
+from roadair.streaming.silver import seed_silver
 
 
 def _plan(spark, df):
@@ -39,3 +43,15 @@ def test_reports_stay_in_the_jvm(spark, sf0001):
                  "duplicate_readings_report", "bronze_field_profile"):
         plan = _plan(spark, getattr(jobs, name)(spark, sf0001))
         assert "EvalPython" not in plan, name
+
+
+def test_gold_merges_filter_silver_files_by_date(spark, sf0001):
+    layout = fresh_layout(spark, "pruned")
+    seed_silver(spark, layout, tables.silver_history(spark, sf0001))
+    silver = spark.table(layout.silver_table)
+    touched = touched_windows(silver.where("event_date = '2025-02-26'"))
+    near = near_days(silver, touched)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "event_date" in plan.split("PushedFilters: [")[1].split("ReadSchema")[0]
+    days = {str(r[0]) for r in near.select("event_date").distinct().collect()} - {"None"}
+    assert "2025-02-26" in days and days <= {f"2025-02-{d}" for d in (24, 25, 26, 27, 28)} and len(days) < 7
