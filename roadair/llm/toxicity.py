@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from roadair.llm.linear_text import LinearTextModel, TextFeatures, TrainingPlan, train
 
 FEATURES = TextFeatures(lower=True, symbols="gap", gaps=(1, 2), stems=(4, 5, 6, 7))
-PLAN = TrainingPlan(alpha=0.2, l1=2.0, epochs=2)
+PLAN = TrainingPlan(alpha=0.2, l1=8.0, epochs=4)
 THRESHOLD = 0.3
 
 
