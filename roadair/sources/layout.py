@@ -12,6 +12,7 @@ new file names.
 
 from __future__ import annotations
 
+import time
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "ingest_batch"
+#: Merged files lie beside a table's folder, in a folder with this ending.
+MERGED = "_merged"
 
 
 @dataclass
@@ -73,12 +76,28 @@ def ensure_layers(spark: SparkSession, layout: Layout, layers=("bronze", "silver
 
 
 def register_table(spark: SparkSession, name: str, ddl: str, path: str, partitioned: bool = True) -> None:
-    """Register an existing (or future) table folder under `name` and pick up its partitions."""
+    """Register an existing (or future) table folder under `name` and pick up its partitions, merged ones included."""
+    known = spark.catalog.tableExists(name)
     parts = f" PARTITIONED BY ({BATCH_COLUMN})" if partitioned else ""
     cols = f"{ddl}, {BATCH_COLUMN} STRING" if partitioned else ddl
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
-    if partitioned and path_exists(spark, path):
+    if not partitioned or not path_exists(spark, path):
+        return
+    if known:
+        # Partitions that another application published. Those in the catalog stay where it says, as they may be merged.
+        found = {n.split("=", 1)[1] for n in child_names(spark, path) if n.startswith(f"{BATCH_COLUMN}=")}
+        for tag in sorted(found - set(batch_tags(spark, name))):
+            _add_partition(spark, name, tag)
+    else:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for merge in sorted(child_names(spark, path + MERGED)):
+            _point_to_merge(spark, name, f"{path}{MERGED}/{merge}")
+
+
+def _add_partition(spark: SparkSession, table: str, tag: str) -> None:
+    # Some catalogs move a partition back to its first folder when it is added again, so look first.
+    if not spark.sql(f"SHOW PARTITIONS {table} PARTITION ({BATCH_COLUMN} = '{tag}')").take(1):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BATCH_COLUMN} = '{tag}')")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -135,7 +154,7 @@ def append_batch(df: DataFrame, table: str, tag: str, cluster_by: str | None = N
         fs, source = _fs_path(spark, staging)
         if not fs.rename(source, _fs_path(spark, target)[1]):
             raise RuntimeError(f"could not publish {target}")
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BATCH_COLUMN} = '{tag}')")
+    _add_partition(spark, table, tag)
     spark.catalog.refreshTable(table)
 
 
@@ -159,3 +178,52 @@ def batch_tags(spark: SparkSession, table: str) -> list[str]:
     """Partition tags present in a layer table (one per micro-batch written)."""
     rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
     return sorted(r[0].split("=", 1)[1] for r in rows)
+
+
+def merge_small_files(spark: SparkSession, table: str, file_bytes: int = 128 << 20, order_by: tuple[str, ...] = ()) -> int:
+    """Merge the partitions of a layer table whose files are small into files of about `file_bytes`; returns how many.
+
+    Run it while nothing writes to the table. Batch reads find the merged files
+    through the catalog. Streams list the table's own folder, which keeps the
+    files as their micro-batches wrote them: a stream goes on from its
+    checkpoint, reads nothing twice and misses nothing, however far behind it
+    is. A retention job may remove those files once every stream has read them.
+
+    All rows keep their values, but ``ingest_batch`` becomes the last of the
+    merged partitions. Rows of like `order_by` values lie together. With fewer
+    than two small files there is nothing to do.
+    """
+    home = table_location(spark, table) + MERGED
+    earlier = child_names(spark, home)
+    if earlier:  # a merge that was stopped while it switched partitions is completed first
+        _point_to_merge(spark, table, f"{home}/{max(earlier)}")
+    spark.catalog.refreshTable(table)
+    rows = spark.table(table)
+    files = rows.select(BATCH_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy(BATCH_COLUMN).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    # One row per micro-batch since the last merge.
+    small = sizes.where(F.col("bytes") < F.col("files") * (file_bytes / 2)).orderBy(BATCH_COLUMN).collect()
+    if sum(r.files for r in small) < 2:
+        return 0
+    tags = [r[BATCH_COLUMN] for r in small]
+    parts = -(-sum(r.bytes for r in small) // file_bytes)
+    chosen = rows.where(F.col(BATCH_COLUMN).isin(tags)).drop(BATCH_COLUMN)
+    spread = chosen.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by) if order_by else chosen.repartition(parts)
+    staging, merge = f"{home}-staging/{uuid.uuid4().hex}", f"{home}/{time.time_ns():020d}"
+    spread.write.parquet(f"{staging}/rows")
+    spark.createDataFrame([(tag,) for tag in tags], "tag string").coalesce(1).write.text(f"{staging}/tags")
+    make_path(spark, f"{staging}/none")
+    make_path(spark, home)
+    fs, source = _fs_path(spark, staging)
+    if not fs.rename(source, _fs_path(spark, merge)[1]):
+        raise RuntimeError(f"could not publish {merge}")
+    _point_to_merge(spark, table, merge)
+    return len(tags)
+
+
+def _point_to_merge(spark: SparkSession, table: str, merge: str) -> None:
+    """Let the last merged partition stand for all of them; repeating it changes nothing."""
+    *others, last = sorted(r[0] for r in spark.read.text(f"{merge}/tags").collect())
+    for tag, folder in [*((tag, "none") for tag in others), (last, "rows")]:
+        spark.sql(f"ALTER TABLE {table} PARTITION ({BATCH_COLUMN} = '{tag}') SET LOCATION '{merge}/{folder}'")
+    spark.catalog.refreshTable(table)
