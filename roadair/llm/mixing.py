@@ -63,15 +63,16 @@ def uniform(seed: int, *columns: Column) -> Column:
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 11, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
     """Each document as often as its Poisson draw says, in an order that mixes all sources.
 
-    Columns are those of ``docs``. Rows with the same id, or with none, share
-    one draw; a null source is a source like any other; a source that ``rates``
+    Columns are those of ``docs``. Rows with the same id share one draw,
+    and those without an id draw by all their columns; a null source is a source like any other; a source that ``rates``
     lacks is left out. An empty table stays empty.
     """
     # Written first, so that its size is known before the join: a small table is broadcast and no text moves for it.
     steps = stored(rates.where("rate > 0").select(F.col("source").alias("name"), poisson_steps(F.col("rate")).alias("steps")), "mix-steps")
     given = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         F.col(source).alias("own"), F.col(doc_id).alias("id"))
-    drawn = given.join(steps, F.col("own").eqNullSafe(F.col("name"))).withColumn("u", uniform(seed, F.col("id")))
+    drawn = given.join(steps, F.col("own").eqNullSafe(F.col("name"))).withColumn(
+        "u", uniform(seed, F.col("id"), F.when(F.col("id").isNull(), F.xxhash64("row"))))
     copies = F.size(F.filter("steps", lambda step: step <= F.col("u")))
     counted = drawn.select("row", "id", copies.alias("copies")).where("copies > 0")
     repeated = counted.select("row", "id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))

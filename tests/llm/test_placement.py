@@ -46,6 +46,13 @@ def test_mixing_odd_rows(spark):
     assert mix_sources(empty, repetition_rates(empty, tempered_weights(empty))).count() == 0
 
 
+def test_documents_without_an_id_draw_for_themselves(spark):
+    docs = spark.createDataFrame([(None, f"text {k}", "en", "a", 1) for k in range(4000)], DOCS)
+    copies = Counter(r.text for r in mix_sources(docs, repetition_rates(docs, tempered_weights(docs))).collect())
+    assert sum(copies.values()) == pytest.approx(4000, rel=0.1)
+    assert (4000 - len(copies)) / 4000 == pytest.approx(math.exp(-1), abs=0.04)
+
+
 def test_slots_are_even_and_few_move():
     names = [f"s{k}" for k in range(20)]
     before, after = lookup_table(names, 10_007), lookup_table(names[:-1], 10_007)
