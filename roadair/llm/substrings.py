@@ -1,7 +1,8 @@
 """Remove passages that repeat across documents, by hashing sliding runs of sentences.
 
 Each text is cut into sentences, and every run of ``RUN`` consecutive
-sentences is hashed. Hashes are counted over all documents. The first document
+sentences is hashed; where these are short, the run goes on until it has
+``LEAST_WORDS`` words. Hashes are counted over all documents. The first document
 that holds a run keeps it; in the others, and where the same document repeats
 it, every sentence of the run is removed. A run that a third of all documents
 share is counted within each task before the shuffle.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import pyarrow as pa
@@ -27,7 +29,7 @@ LONGEST_SENTENCE = 12
 REACH = 4
 #: Runs with fewer words repeat by chance.
 LEAST_WORDS = 12
-_ENDS = re.compile(r"[.!?]+\s+|\n+")
+_ENDS = re.compile(r"[.!?]+\s+|\n(?:\s*\n)?")
 _WORDS = re.compile(r"\s*\S+\s*")
 
 
@@ -64,13 +66,40 @@ def sentences(text: str) -> list[str]:
     return pieces
 
 
-def run_hashes(text: str, run: int = RUN, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, bytes]]:
-    """First sentence and 128-bit hash of each run, regardless of case and white space; a short text is one run."""
+def spans(sizes: list[int], run: int, least_words: int) -> list[tuple[int, int]]:
+    """Start and end of the shortest run from each sentence on and of the shortest one up to each.
+
+    ``sizes`` are the sentences' numbers of words. Both kinds together cover every
+    sentence of a repeated passage that has enough sentences and words.
+    """
+    before = [0, *accumulate(sizes)]
+    run = min(run, len(sizes))
+    found, end = [], run
+    for start in range(len(sizes) - run + 1):
+        end = max(end, start + run)
+        while end < len(sizes) and before[end] - before[start] < least_words:
+            end += 1
+        if before[end] - before[start] < least_words:
+            break
+        found.append((start, end))
+    onward, start = set(found), 0
+    for end in range(run, len(sizes) + 1):
+        while start + run < end and before[end] - before[start + 1] >= least_words:
+            start += 1
+        if before[end] - before[start] >= least_words and (start, end) not in onward:
+            found.append((start, end))
+    return found
+
+
+def run_hashes(text: str, run: int = RUN, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, bytes]]:
+    """First sentence, number of sentences and 128-bit hash of each run, regardless of case and white space.
+
+    A text of fewer sentences is one run.
+    """
     words = [s.lower().split() for s in sentences(text)]
     plain = [" ".join(w) for w in words]
-    for k in range(max(1, len(words) - run + 1)):
-        if sum(map(len, words[k:k + run])) >= least_words:
-            yield k, xxhash.xxh3_128_digest("\n".join(plain[k:k + run]).encode())
+    for start, end in spans([len(w) for w in words], run, least_words):
+        yield start, end - start, xxhash.xxh3_128_digest("\n".join(plain[start:end]).encode())
 
 
 def _runs(docs: DataFrame, doc_id: str, text: str, run: int, least_words: int) -> DataFrame:
@@ -78,29 +107,31 @@ def _runs(docs: DataFrame, doc_id: str, text: str, run: int, least_words: int) -
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, digests, again = [], [], [], []
+            rows, places, lengths, digests, again = [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
                 seen = set()
-                for place, digest in run_hashes(value.as_py() or "", run, least_words):
+                for place, length, digest in run_hashes(value.as_py() or "", run, least_words):
                     rows.append(row)
                     places.append(place)
+                    lengths.append(length)
                     digests.append(digest)
                     again.append(digest in seen)
                     seen.add(digest)
             halves = pa.Array.from_buffers(pa.int64(), 2 * len(digests), [None, pa.py_buffer(b"".join(digests))]).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(halves[::2]),
-                 pa.array((halves[1::2] >> 32).astype("int32")), pa.array(again, pa.bool_())],
-                ["doc", "place", "digest", "digest2", "again"])
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(lengths, pa.int32()),
+                 pa.array(halves[::2]), pa.array((halves[1::2] >> 32).astype("int32")), pa.array(again, pa.bool_())],
+                ["doc", "place", "length", "digest", "digest2", "again"])
 
     kind = given.schema["doc"].dataType.simpleString()
-    return given.mapInArrow(extract, f"doc {kind}, place int, digest bigint, digest2 int, again boolean")
+    return given.mapInArrow(extract, f"doc {kind}, place int, length int, digest bigint, digest2 int, again boolean")
 
 
 def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = RUN, least_words: int = LEAST_WORDS) -> DataFrame:
     """For each document with a repeated run that isn't its first occurrence: the id, ``places`` and ``first_ids``.
 
-    ``places`` are the numbers of the sentences where such runs start;
+    ``places`` are the numbers of the sentences where such runs start, each with
+    the run's ``length`` in sentences;
     ``first_ids`` the documents, by smallest id, that keep the runs. Rows that
     share an id count as one document. Documents without an id keep what no
     document with an id holds.
@@ -109,7 +140,7 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", r
     repeated = (runs.groupBy("digest", "digest2").agg(F.count("*").alias("times"), F.min("doc").alias("first"))
                 .where("times > 1").select("digest", "digest2", "first"))
     later = runs.join(repeated, ["digest", "digest2"]).where(F.col("again") | ~F.col("doc").eqNullSafe(F.col("first")))
-    return later.groupBy(F.col("doc").alias(doc_id)).agg(F.sort_array(F.collect_set("place")).alias("places"),
+    return later.groupBy(F.col("doc").alias(doc_id)).agg(F.sort_array(F.collect_set(F.struct("place", "length"))).alias("places"),
                                                          F.sort_array(F.collect_set("first")).alias("first_ids"))
 
 
@@ -131,7 +162,7 @@ def remove_repeated_runs(docs: DataFrame, changed_only: bool = False, doc_id: st
             texts, counts = [], []
             for value, places in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 pieces = sentences(value) if places and value else []
-                covered = {k for place in places or () for k in range(place, min(place + run, len(pieces)))}
+                covered = {k for p in places or () for k in range(p["place"], p["place"] + p["length"])}
                 texts.append("".join(p for k, p in enumerate(pieces) if k not in covered) if covered else value)
                 counts.append(len(covered))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int32()), batch.column(3)],

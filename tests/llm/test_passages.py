@@ -51,6 +51,17 @@ def test_passages_inside_other_sentences_are_removed(spark, stop):
         assert (found[i] == text) if i < 20 else left < 40
 
 
+@pytest.mark.parametrize("stop", [1, 3])
+@pytest.mark.parametrize("mark", [".", "\n", "\n \n"])
+def test_passages_of_short_sentences_are_removed_whole(spark, stop, mark):
+    passage = prose(7, 60, stop).replace(".", mark)
+    mixed = f"{prose(8, 12, 12)} Yes. No. Well."
+    rows = [(0, passage), (1, f"{prose(1, 80)}\n{passage}\n{prose(2, 80)}"), (2, passage), (3, mixed), (4, mixed), (5, prose(5, 11, 1)), (6, prose(5, 11, 1))]
+    found = {r.doc_id: r.text for r in remove_repeated_runs(spark.createDataFrame([(*r, "d", 1) for r in rows], DOCS)).collect()}
+    assert found[1].split() == f"{prose(1, 80)} {prose(2, 80)}".split()
+    assert found == dict(rows) | {1: found[1], 2: "", 4: ""}
+
+
 def test_removal_equals_brute_force(spark):
     random.seed(5)
     lines = [prose(k, random.randrange(3, 15)) for k in range(30)]
@@ -58,13 +69,13 @@ def test_removal_equals_brute_force(spark):
     seen, expected = set(), {}
     holders = {}
     for i, text in rows:
-        for _, digest in run_hashes(text):
+        for _, _, digest in run_hashes(text):
             holders[digest] = min(i, holders.get(digest, i))
     for i, text in rows:
         covered = set()
-        for place, digest in run_hashes(text):
+        for place, length, digest in run_hashes(text):
             if holders[digest] != i or (i, digest) in seen:
-                covered.update(range(place, place + 3))
+                covered.update(range(place, place + length))
             seen.add((i, digest))
         expected[i] = "".join(s for k, s in enumerate(sentences(text)) if k not in covered)
     docs = spark.createDataFrame([(*r, "d", 1) for r in rows], DOCS)
