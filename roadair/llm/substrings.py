@@ -17,7 +17,7 @@ from zlib import crc32
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadair.llm.stored import stored
@@ -102,13 +102,17 @@ def run_hashes(text: str, run: int = RUN, least_words: int = LEAST_WORDS) -> Ite
         yield start, end - start, xxhash.xxh3_128_digest("\n".join(plain[start:end]).encode())
 
 
+def _text_key(text: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
 def _runs(docs: DataFrame, doc_id: str, text: str, run: int, least_words: int) -> DataFrame:
-    given = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+    given = docs.select(F.col(doc_id).alias("doc"), _text_key(text).alias("text_key"), F.col(text).alias("text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, places, lengths, digests, again = [], [], [], [], []
-            for row, value in enumerate(batch.column(1)):
+            for row, value in enumerate(batch.column(2)):
                 seen = set()
                 for place, length, digest in run_hashes(value.as_py() or "", run, least_words):
                     rows.append(row)
@@ -118,30 +122,33 @@ def _runs(docs: DataFrame, doc_id: str, text: str, run: int, least_words: int) -
                     again.append(digest in seen)
                     seen.add(digest)
             halves = pa.Array.from_buffers(pa.int64(), 2 * len(digests), [None, pa.py_buffer(b"".join(digests))]).to_numpy()
+            taken = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(lengths, pa.int32()),
+                [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(places, pa.int32()), pa.array(lengths, pa.int32()),
                  pa.array(halves[::2]), pa.array((halves[1::2] >> 32).astype("int32")), pa.array(again, pa.bool_())],
-                ["doc", "place", "length", "digest", "digest2", "again"])
+                ["doc", "text_key", "place", "length", "digest", "digest2", "again"])
 
     kind = given.schema["doc"].dataType.simpleString()
-    return given.mapInArrow(extract, f"doc {kind}, place int, length int, digest bigint, digest2 int, again boolean")
+    return given.mapInArrow(extract, f"doc {kind}, text_key bigint, place int, length int, digest bigint, digest2 int, again boolean")
 
 
 def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = RUN, least_words: int = LEAST_WORDS) -> DataFrame:
-    """For each document with a repeated run that isn't its first occurrence: the id, ``places`` and ``first_ids``.
+    """For each document with a repeated run that isn't its first occurrence: id, ``text_key``, ``places``, ``first_ids``.
 
     ``places`` are the numbers of the sentences where such runs start, each with
-    the run's ``length`` in sentences;
-    ``first_ids`` the documents, by smallest id, that keep the runs. Rows that
-    share an id count as one document. Documents without an id keep what no
-    document with an id holds.
+    the run's ``length`` in sentences; ``first_ids`` the documents, by smallest
+    id, that keep the runs. Rows that share id and text count as one document,
+    also without an id; ``text_key``, the text's hash, tells different texts apart.
+    A null id comes after every other and isn't listed in ``first_ids``.
     """
     runs = stored(_runs(docs, doc_id, text, run, least_words), "sentence-runs")
-    repeated = (runs.groupBy("digest", "digest2").agg(F.count("*").alias("times"), F.min("doc").alias("first"))
+    own = F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "text_key")
+    repeated = (runs.groupBy("digest", "digest2").agg(F.count("*").alias("times"), F.min(own).alias("first"))
                 .where("times > 1").select("digest", "digest2", "first"))
-    later = runs.join(repeated, ["digest", "digest2"]).where(F.col("again") | ~F.col("doc").eqNullSafe(F.col("first")))
-    return later.groupBy(F.col("doc").alias(doc_id)).agg(F.sort_array(F.collect_set(F.struct("place", "length"))).alias("places"),
-                                                         F.sort_array(F.collect_set("first")).alias("first_ids"))
+    later = runs.join(repeated, ["digest", "digest2"]).where(F.col("again") | ~own.eqNullSafe(F.col("first")))
+    return later.groupBy(F.col("doc").alias(doc_id), "text_key").agg(
+        F.sort_array(F.collect_set(F.struct("place", "length"))).alias("places"),
+        F.sort_array(F.collect_set("first.doc")).alias("first_ids"))
 
 
 def remove_repeated_runs(docs: DataFrame, changed_only: bool = False, doc_id: str = "doc_id", text: str = "text",
@@ -152,9 +159,10 @@ def remove_repeated_runs(docs: DataFrame, changed_only: bool = False, doc_id: st
     that repeats another as a whole becomes empty. ``changed_only`` leaves out
     documents that keep their whole text.
     """
-    found = repeated_runs(docs, doc_id, text, run, least_words).toDF("doc", "places", "first_ids")
-    given = docs.select(F.col(doc_id).alias("own"), F.col(text).alias("text"))
-    joined = given.join(found, F.col("own").eqNullSafe(F.col("doc")), "inner" if changed_only else "left").select(
+    found = repeated_runs(docs, doc_id, text, run, least_words).toDF("doc", "key", "places", "first_ids")
+    given = docs.select(F.col(doc_id).alias("own"), _text_key(text).alias("text_key"), F.col(text).alias("text"))
+    same = F.col("own").eqNullSafe(F.col("doc")) & (F.col("text_key") == F.col("key"))
+    joined = given.join(found, same, "inner" if changed_only else "left").select(
         "own", "text", "places", "first_ids")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,6 +62,17 @@ def test_passages_of_short_sentences_are_removed_whole(spark, stop, mark):
     assert found == dict(rows) | {1: found[1], 2: "", 4: ""}
 
 
+def test_texts_without_an_id_or_under_one_id_are_told_apart(spark):
+    known, shared = prose(1, 60), prose(2, 60)
+    rows = [(1, known), (None, f"{known}\n{prose(3, 60)}"), (None, prose(4, 120)), (7, f"{known}\n{prose(5, 60)}"), (7, prose(6, 120)),
+            (None, f"{shared}\n{prose(8, 60)}"), (None, f"{shared}\n{prose(9, 60)}")]
+    found = [(r.doc_id, r.text) for r in remove_repeated_runs(spark.createDataFrame([(*r, "d", 1) for r in rows], DOCS)).collect()]
+    assert len(found) == len(rows)
+    assert {(1, known), (None, prose(3, 60)), (None, prose(4, 120)), (7, prose(5, 60)), (7, prose(6, 120))} <= set(found)
+    assert sum(shared in text for _, text in found) == 1
+    assert all(any(text.endswith(prose(k, 60)) for _, text in found) for k in (8, 9))
+
+
 def test_removal_equals_brute_force(spark):
     random.seed(5)
     lines = [prose(k, random.randrange(3, 15)) for k in range(30)]
