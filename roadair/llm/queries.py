@@ -65,8 +65,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that repeat passages of others, with the text that remains without them."""
-    return remove_repeated_runs(table(spark, data_dir, "documents"), changed_only=True)
+    """Every document with the text that remains without passages that earlier ones hold."""
+    return remove_repeated_runs(table(spark, data_dir, "documents"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

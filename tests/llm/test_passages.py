@@ -6,6 +6,7 @@ import pytest
 
 from roadair.llm.decontamination import contained_items, drop_contaminated, exact_shingles, plain_words
 from roadair.llm.licenses import TEMPLATES, license_notices
+from roadair.llm.queries import repeated_passages, table
 from roadair.llm.substrings import remove_repeated_runs, run_hashes, sentences
 
 DOCS = "doc_id bigint, text string, doc string, item int"
@@ -73,6 +74,14 @@ def test_texts_without_an_id_or_under_one_id_are_told_apart(spark):
     assert all(any(text.endswith(prose(k, 60)) for _, text in found) for k in (8, 9))
 
 
+def test_documents_without_repeats_come_back_too(spark, sf0001):
+    given = {r.doc_id: r.text for r in table(spark, sf0001, "documents").collect()}
+    found = {r.doc_id: r for r in repeated_passages(spark, sf0001).collect()}
+    assert found.keys() == given.keys()
+    assert {r.removed_sentences > 0 for r in found.values()} == {True, False}
+    assert all(r.text == given[i] for i, r in found.items() if not r.removed_sentences)
+
+
 def test_removal_equals_brute_force(spark):
     random.seed(5)
     lines = [prose(k, random.randrange(3, 15)) for k in range(30)]
