@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadair.llm import quality, toxicity
 from roadair.llm.decontamination import contained_items
 from roadair.llm.exact import exact_duplicates
+from roadair.llm.languages import identified, train_languages
 from roadair.llm.licenses import license_notices
 from roadair.llm.linear_text import LinearTextModel, scored
 from roadair.llm.mixing import mix_sources, repetition_rates, tempered_weights
@@ -92,3 +93,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another's text, and which one of them stays."""
     return exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; fold 2 of 4 is held out from training."""
+    docs, held_out = table(spark, data_dir, "documents"), F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    return identified(docs, train_languages(docs.where(~held_out)), {"doc_id": F.col("doc_id"), "held_out": held_out})
