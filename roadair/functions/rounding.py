@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Speeds are taken as the shortest decimal that reads back as their double, kept to ten places.
-SPEED_DECIMAL = "decimal(28,10)"
+# Speeds are taken as the shortest decimal that reads back as their double. Eighteen places hold all of its digits from 0.01 on.
+SPEED_DECIMAL = "decimal(34,18)"
 
 
 def ratio_round_sql(num: str, den: str, digits: int) -> str:
@@ -35,13 +35,13 @@ def round_ratio(num: str, den: str, digits: int) -> Column:
 def mean_sql(name: str, digits: int) -> str:
     """Aggregate SQL: mean of a DOUBLE column rounded half away from zero, as DOUBLE; NULL if none.
 
-    The mean is exact while every value fits the decimal; with a value beyond
-    its range it is taken over doubles, so that no value is left out.
+    The mean is exact while every value and the sum fit the decimal; otherwise
+    it is taken over doubles, so that no value is left out.
     """
     value = f"CASE WHEN NOT isnan({name}) THEN {name} END"
     exact = f"TRY_CAST({name} AS {SPEED_DECIMAL})"
-    return (f"CASE WHEN COUNT({exact}) = COUNT({value}) THEN CAST(ROUND(AVG({exact}), {digits}) AS DOUBLE) "
-            f"ELSE ROUND(AVG({value}), {digits}) END")
+    return (f"COALESCE(CASE WHEN COUNT({exact}) = COUNT({value}) THEN CAST(ROUND(TRY_AVG({exact}), {digits}) AS DOUBLE) END, "
+            f"ROUND(AVG({value}), {digits}))")
 
 
 def speed_decimal(c: Column | str) -> Column:

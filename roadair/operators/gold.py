@@ -12,6 +12,8 @@ streaming aggregate and the published catalog view cannot drift apart.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,11 +90,17 @@ def duration_micros(duration: str) -> int:
     return int(amount) * seconds * 1_000_000
 
 
-def gold_view_sql(silver_table: str, duration: str = WINDOW, threshold: float = CO2_THRESHOLD) -> str:
-    """SELECT text for the gold view over a silver table; recomputed on every read."""
-    measures = ",\n  ".join(f"{sql} AS {name}" for name, sql in metric_sql(threshold).items())
+def gold_view_sql(silver_table: str, duration: str = WINDOW, threshold: float = CO2_THRESHOLD,
+                  where: str = "event_timestamp IS NOT NULL", means: Iterable[str] = ()) -> str:
+    """SELECT text for the gold view over a silver table; recomputed on every read.
+
+    `where` must leave out rows without an event time. `means` names further
+    silver columns, whose means become ``avg_<column>``.
+    """
+    wanted = metric_sql(threshold) | {f"avg_{m}": mean_sql(m, 1) for m in means}
+    measures = ",\n  ".join(f"{sql} AS {name}" for name, sql in wanted.items())
     return (f"SELECT sensor_id,\n  window.start AS window_start,\n  window.end AS window_end,\n  {measures},\n"
             f"  current_timestamp() AS updated_at\n"
             f"FROM (SELECT *, window(event_timestamp, '{duration}') AS window FROM {silver_table}\n"
-            f"      WHERE event_timestamp IS NOT NULL)\n"
+            f"      WHERE {where})\n"
             f"GROUP BY sensor_id, window")

@@ -29,6 +29,10 @@ SILVER_COLUMNS = ["sensor_id", "event_timestamp", "vehicle_count", "average_spee
 SILVER_SCHEMA = ("sensor_id STRING, event_timestamp TIMESTAMP, vehicle_count INT, average_speed_kmh DOUBLE, "
                  "co2_level_ppm INT, event_date DATE, processed_at TIMESTAMP")
 
+#: Where a silver row comes from: its landing file, and the version of that file.
+LINEAGE_SCHEMA = "source_path STRING, file_version TIMESTAMP"
+LINEAGE = ("source_path", "file_version")
+
 # Raw reading fields typed by silver, with the parser each one goes through.
 TYPED_FIELDS = ("timestamp", "vehicle_count", "average_speed_kmh", "co2_level_ppm")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadair.operators import dashboard, quality, revisions, rollups, stats
 from roadair.operators.gold import GOLD_COLUMNS, window_metrics
+from roadair.operators.drift import co2_drift
 from roadair.operators.silver import SILVER_COLUMNS, clean_readings, rejected_readings
 from roadair.session import use_utc
 from roadair.sources import tables
@@ -218,3 +219,8 @@ def co2_alert_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the probability that its next five-minute window raises the CO2 alert."""
     from roadair.operators.models import forecast_alerts
     return forecast_alerts(gold_all(spark, data_dir))
+
+
+def sensor_co2_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 sensors that read differently from the others of their city, and how fast that grows."""
+    return co2_drift(gold_hourly_rollup(spark, data_dir))

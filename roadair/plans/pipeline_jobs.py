@@ -7,6 +7,7 @@ saved schema all live there.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
 
@@ -87,8 +88,6 @@ __all__ = ["silver_transform", "silver_rejects_quarantine", "gold_window_metrics
 
 def audit_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that silver ``processed_at`` and gold ``updated_at`` stamps fall inside the run that made them."""
-    import datetime as dt
-
     layout = fresh_layout(spark, "audit")
     seed_silver(spark, layout, tables.silver_history(spark, data_dir))
     start = dt.datetime.now(dt.timezone.utc)
@@ -194,3 +193,33 @@ def silver_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = fresh_layout(spark, "silver_once")
     run_silver_once(spark, layout, bronze=readings_as_bronze(spark, data_dir))
     return spark.table(once_table(layout)).drop(BATCH_COLUMN)
+
+
+def dashboard_live_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly trend that a stream of the readings has published: each closed hour once."""
+    from roadair.streaming.trend import run_live_trend
+    return run_live_trend(spark, fresh_layout(spark, "live_trend"), readings_as_bronze(spark, data_dir))
+
+
+def gold_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and CO2 alerts of each city in the week from 3 March 2025, beside the week before."""
+    from roadair.plans.periods import compare_periods
+    layout = fresh_layout(spark, "periods")
+    seed_silver(spark, layout, tables.silver_history(spark, data_dir))
+    run_silver(spark, layout, bronze=readings_as_bronze(spark, data_dir))
+    return compare_periods(spark, layout, dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 10))
+
+
+def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each gold window showed, with one run for the silver history and one for each day of arrivals."""
+    from roadair.functions.timefmt import utc_day
+    from roadair.operators.silver import clean_readings
+    from roadair.streaming import history
+    layout = fresh_layout(spark, "gold_history")
+    history.record_run(spark, layout, tables.silver_history(spark, data_dir), 0)
+    readings = tables.readings(spark, data_dir)
+    arrival = utc_day("ingested_at")
+    days = [r[0] for r in readings.select(arrival).distinct().orderBy(arrival).collect()]
+    for run, day in enumerate(days, 1):
+        history.record_run(spark, layout, clean_readings(readings.where(arrival == F.lit(day))), run)
+    return history.gold_history(spark, layout)

@@ -390,3 +390,33 @@ FROM ({SILVER_FROM_READINGS_SQL})
 QUALIFY row_number() OVER (PARTITION BY sensor_id, event_timestamp, vehicle_count, average_speed_kmh, co2_level_ppm
                            ORDER BY ingested_at, source_file, event_date NULLS LAST) = 1
 """
+
+PARTIAL_SUMS_SQL = " UNION ALL ".join(f"""
+SELECT '{grain}' AS grain, sensor_id, {_window('event_timestamp', minutes)} AS period_start, count(*) AS readings,
+       CAST(sum(vehicle_count) AS BIGINT) AS total_vehicles, {exact_mean_double('average_speed_kmh', 1)} AS avg_speed_kmh,
+       {exact_mean_int('co2_level_ppm', 0)} AS avg_co2_level,
+       CASE WHEN count(co2_level_ppm) > 0 AND sum(co2_level_ppm) > 450 * count(co2_level_ppm) THEN 1 ELSE 0 END AS is_critical_co2_alert
+FROM ({SILVER_ALL_SQL}) WHERE event_timestamp IS NOT NULL GROUP BY ALL
+""" for grain, minutes in (("5 minutes", 5), ("1 hour", 60), ("1 day", 1440)))
+
+PERIOD_COMPARISON_SQL = f"""
+SELECT city, count(*) FILTER (now) AS windows, count(*) FILTER (NOT now) AS previous_windows,
+       CAST(coalesce(sum(total_vehicles) FILTER (now), 0) AS BIGINT) AS total_vehicles,
+       CAST(coalesce(sum(total_vehicles) FILTER (NOT now), 0) AS BIGINT) AS previous_vehicles,
+       coalesce(sum(total_vehicles) FILTER (now), 0) / nullif(coalesce(sum(total_vehicles) FILTER (NOT now), 0), 0) AS vehicles_ratio,
+       avg(is_critical_co2_alert) FILTER (now) AS alert_share, avg(is_critical_co2_alert) FILTER (NOT now) AS previous_alert_share
+FROM (SELECT *, window_start >= TIMESTAMP '2025-03-03' AS now, {_city('sensor_id')} AS city FROM {_GOLD}
+      WHERE window_start >= TIMESTAMP '2025-02-24' AND window_start < TIMESTAMP '2025-03-10')
+GROUP BY city
+"""
+
+CO2_DRIFT_SQL = f"""
+WITH levels AS (SELECT sensor_id, {_city('sensor_id')} AS city, hour_start, avg_co2_level FROM ({HOURLY_ROLLUP_SQL})
+                WHERE avg_co2_level IS NOT NULL AND {_city('sensor_id')} IS NOT NULL),
+offsets AS (SELECT sensor_id, city, epoch_us(hour_start) / 86400000000 - 20150 AS day,
+                   avg_co2_level - median(avg_co2_level) OVER same AS gap, count(*) OVER same AS sensors
+            FROM levels WINDOW same AS (PARTITION BY city, hour_start))
+SELECT sensor_id, city, count(*) AS hours, avg(gap) AS mean_offset,
+       CASE WHEN count(*) > 1 THEN covar_pop(gap, day) / var_pop(day) END AS drift_per_day
+FROM offsets WHERE sensors >= 3 GROUP BY ALL
+"""

@@ -11,6 +11,8 @@ line are read whole again, to number their lines for the quarantine.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,37 +36,56 @@ def _reader(spark: SparkSession, streaming: bool, max_files_per_trigger: int | N
     return reader
 
 
+def _marker(root: str) -> str:
+    return (root.split(":", 1)[-1] if root.startswith("file:") else root) + "/"
+
+
 def _relative(root: str):
-    marker = root.split(":", 1)[-1] if root.startswith("file:") else root
-    return F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{marker}/') + {len(marker) + 1})")
+    """The file's path below `root`. File paths are given as URLs, in which some characters are escaped."""
+    path = F.col("_metadata.file_path")
+    plain = F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+    return F.substring(plain, F.instr(plain, _marker(root)) + len(_marker(root)), F.length(plain))
 
 
 def read_landing_lines(spark: SparkSession, landing_root: str, streaming: bool = False,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Non-blank lines of every landing file: ``source_path`` (relative to `landing_root`), ``line_no`` (NULL), ``line``."""
+                       max_files_per_trigger: int | None = None, paths: list[str] | None = None) -> DataFrame:
+    """Non-blank lines of every landing file: ``source_path`` (relative to `landing_root`), ``line_no`` (NULL),
+    ``file_version`` (when the file was last modified) and ``line``. With `paths` (relative), only those files are read."""
     root = landing_root.rstrip("/")
-    raw = _reader(spark, streaming, max_files_per_trigger).load(root)
+    raw = _reader(spark, streaming, max_files_per_trigger).load(root if paths is None else [f"{root}/{p}" for p in paths])
     return (raw.where(~is_blank("value"))
             .select(_relative(root).alias("source_path"), F.lit(None).cast("int").alias("line_no"),
-                    F.col("value").alias("line")))
+                    F.col("_metadata.file_modification_time").alias("file_version"), F.col("value").alias("line")))
+
+
+def landing_versions(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Every landing file with its ``file_version``, which is NULL for an empty file; files are only listed, not read."""
+    root = landing_root.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    versions = files.select(_relative(root).alias("source_path"), F.col("_metadata.file_modification_time").alias("file_version"))
+    # Scans leave empty files out, so the names come from the listing that the reader keeps on the driver anyway.
+    names = [(unquote(f).split(_marker(root), 1)[1],) for f in files.inputFiles()]
+    return spark.createDataFrame(names, "source_path string").join(versions, "source_path", "left")
 
 
-def read_landing(spark: SparkSession, landing_root: str, paths: list[str] | None = None) -> DataFrame:
-    """One row per file, read whole: ``source_path`` (relative to `landing_root`) and ``body``.
+def read_landing(spark: SparkSession, landing_root: str, paths: list[str] | None = None, streaming: bool = False,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One row per file, read whole: ``source_path`` (relative to `landing_root`), ``file_version`` and ``body``.
 
     With `paths` (relative), only those files are read.
     """
     root = landing_root.rstrip("/")
-    reader = _reader(spark, False, None, whole=True)
+    reader = _reader(spark, streaming, max_files_per_trigger, whole=True)
     raw = reader.load([f"{root}/{p}" for p in paths]) if paths is not None else reader.load(root)
-    return raw.select(_relative(root).alias("source_path"), F.col("value").alias("body"))
+    return raw.select(_relative(root).alias("source_path"), F.col("_metadata.file_modification_time").alias("file_version"),
+                      F.col("value").alias("body"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
     """Non-blank lines of each whole file with their 1-based line numbers (blank lines still counted)."""
-    lines = files.select("source_path", F.posexplode(F.split("body", "\n", -1)).alias("pos", "line"))
-    return (lines.where(~is_blank("line"))
-            .select("source_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    other = [c for c in files.columns if c != "body"]
+    lines = files.select(*other, F.posexplode(F.split("body", "\n", -1)).alias("pos", "line"))
+    return lines.where(~is_blank("line")).select(*other, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def reading_schema(fields=READING_FIELDS) -> T.StructType:
@@ -99,7 +120,7 @@ def _parsed(line: str, schema: T.StructType):
 
 
 #: Columns bronze adds itself. A key of the same name is kept in a column named ``<key>_sent``.
-OWN_COLUMNS = ("source_path", "line_no", "ingested_at", "ingest_batch")
+OWN_COLUMNS = ("source_path", "line_no", "file_version", "ingested_at", "ingest_batch", "rescued_values")
 SENT = "_sent"
 
 
@@ -120,14 +141,19 @@ _STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
 _OPEN, _CLOSE = "\ue000", "\ue001"
 
 
-def _numbers_as_text(line: "F.Column") -> "F.Column":
+def rewritten(line: "F.Column") -> "F.Column":
+    """Whether the parser would write a number of the line in another way."""
+    return line.rlike(_REWRITTEN) & ~line.contains(_OPEN)
+
+
+def numbers_as_text(line: "F.Column") -> "F.Column":
     """The line with every number outside a string as a marked string."""
     marked = F.regexp_replace(line, F.lit(_STRING_OR_NUMBER), F.lit(f"$1{_OPEN}$2{_CLOSE}"))
     marked = F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit(""))
     return F.replace(F.replace(marked, F.lit(_OPEN), F.lit(f'"{_OPEN}')), F.lit(_CLOSE), F.lit(f'{_CLOSE}"'))
 
 
-def _unmarked(value: "F.Column") -> "F.Column":
+def unmarked(value: "F.Column") -> "F.Column":
     return F.regexp_replace(value, f'"?{_OPEN}([^{_CLOSE}]*){_CLOSE}"?', "$1")
 
 
@@ -143,11 +169,10 @@ def parse_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
     line = F.col("line")
     if not fields:
         return lines.select(*other, _parsed("line", schema)[CORRUPT].alias(CORRUPT))
-    rewritten = line.rlike(_REWRITTEN) & ~line.contains(_OPEN)
     parsed = lines.select(*other, _parsed("line", schema).alias("j"),
-                          F.when(rewritten, F.from_json(_numbers_as_text(line), schema, JSON_OPTIONS)).alias("as_text"))
+                          F.when(rewritten(line), F.from_json(numbers_as_text(line), schema, JSON_OPTIONS)).alias("as_text"))
     valid = F.col("j")[CORRUPT].isNull() & F.col("as_text").isNotNull()
-    values = [F.when(valid, _unmarked(F.col("as_text")[f.name])).otherwise(F.col("j")[f.name]) for f in schema.fields[:-1]]
+    values = [F.when(valid, unmarked(F.col("as_text")[f.name])).otherwise(F.col("j")[f.name]) for f in schema.fields[:-1]]
     return parsed.select(*other, *[v.alias(name) for v, name in zip(values, fields)], F.col("j")[CORRUPT].alias(CORRUPT))
 
 

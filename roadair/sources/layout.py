@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "ingest_batch"
 #: Merged files lie beside a table's folder, in a folder with this ending.
 MERGED = "_merged"
+#: A refresh starts a new folder of this name below the root.
+GENERATION = "/generation-"
 
 
 @dataclass
@@ -30,7 +32,8 @@ class Layout:
     """Folders and catalog names of one deployment of the pipeline.
 
     `prefix` is prepended to the namespace names (``bronze``, ``silver``,
-    ``gold``), so several deployments can share one catalog.
+    ``gold``), so several deployments can share one catalog. `fresh` is set by
+    the first use: whether the root folder was made by this run.
     """
 
     root: str
@@ -38,6 +41,7 @@ class Layout:
     table: str = "traffic"
     gold_name: str = "traffic_metrics_5min"
     created: set[str] = field(default_factory=set)
+    fresh: bool | None = None
 
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -71,6 +75,8 @@ class Layout:
 
 def ensure_layers(spark: SparkSession, layout: Layout, layers=("bronze", "silver", "gold")) -> None:
     """Create the layer namespaces if missing (idempotent)."""
+    if layout.fresh is None:
+        layout.fresh = not path_exists(spark, layout.root)
     for layer in layers:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.namespace(layer)} LOCATION '{layout.root}/{layer}.db'")
 
@@ -122,6 +128,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    fs, hpath = _fs_path(spark, source)
+    if not fs.rename(hpath, _fs_path(spark, target)[1]):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder on the cluster file system (callers pass only folders they created)."""
     fs, hpath = _fs_path(spark, path)
@@ -136,7 +148,7 @@ def table_location(spark: SparkSession, table: str) -> str:
 def append_batch(df: DataFrame, table: str, tag: str, cluster_by: str | None = None) -> None:
     """Publish one micro-batch as a partition of `table`; if the tag is already there, it is kept as it is.
 
-    The files are written to a hidden folder first and put in place by a single rename.
+    The files are written to a hidden folder first and put in place by a single rename. Columns that the rows lack are NULL.
     Rows with like values of `cluster_by` lie together, so that reads which filter on it skip most of the files.
     """
     spark = df.sparkSession
@@ -144,16 +156,16 @@ def append_batch(df: DataFrame, table: str, tag: str, cluster_by: str | None = N
     location = table_location(spark, table)
     target = f"{location}/{BATCH_COLUMN}={tag}"
     if not path_exists(spark, target):
-        columns = [F.col(_quoted(f.name)).cast(f.dataType).alias(f.name) for f in spark.table(table).schema if f.name != BATCH_COLUMN]
+        given = {c.lower() for c in df.columns}
+        columns = [(F.col(_quoted(f.name)) if f.name.lower() in given else F.lit(None)).cast(f.dataType).alias(f.name)
+                   for f in spark.table(table).schema if f.name != BATCH_COLUMN]
         # REBALANCE lets adaptive execution write files of the advisory size instead of one small file
         # per input task (a micro-batch of many small landing files would otherwise stay many small files).
         staging = f"{location}/_staging-{uuid.uuid4().hex}"
         rows = df.select(*columns)
         rows = rows.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by) if cluster_by else rows.hint("rebalance")
         rows.write.parquet(staging)
-        fs, source = _fs_path(spark, staging)
-        if not fs.rename(source, _fs_path(spark, target)[1]):
-            raise RuntimeError(f"could not publish {target}")
+        move_path(spark, staging, target)
     _add_partition(spark, table, tag)
     spark.catalog.refreshTable(table)
 
@@ -193,11 +205,7 @@ def merge_small_files(spark: SparkSession, table: str, file_bytes: int = 128 <<
     merged partitions. Rows of like `order_by` values lie together. With fewer
     than two small files there is nothing to do.
     """
-    home = table_location(spark, table) + MERGED
-    earlier = child_names(spark, home)
-    if earlier:  # a merge that was stopped while it switched partitions is completed first
-        _point_to_merge(spark, table, f"{home}/{max(earlier)}")
-    spark.catalog.refreshTable(table)
+    _finish_replacement(spark, table)
     rows = spark.table(table)
     files = rows.select(BATCH_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()
     sizes = files.groupBy(BATCH_COLUMN).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
@@ -209,16 +217,47 @@ def merge_small_files(spark: SparkSession, table: str, file_bytes: int = 128 <<
     parts = -(-sum(r.bytes for r in small) // file_bytes)
     chosen = rows.where(F.col(BATCH_COLUMN).isin(tags)).drop(BATCH_COLUMN)
     spread = chosen.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by) if order_by else chosen.repartition(parts)
+    replace_partitions(spark, table, tags, spread)
+    return len(tags)
+
+
+def delete_rows(spark: SparkSession, table: str, gone: DataFrame, order_by: str | None = None) -> int:
+    """Delete the rows of a layer table that match `gone` in all of its columns (null equal to null).
+
+    Only partitions that hold such rows are written again; returns how many.
+    As with merged files, batch reads find the new files through the catalog,
+    and streams still find the rows as their micro-batches wrote them.
+    """
+    _finish_replacement(spark, table)
+    rows = spark.table(table)
+    keys = gone.distinct().select(*[F.col(c).alias(f"gone_{c}") for c in gone.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"gone_{c}")) for c in gone.columns]
+    tags = [r[0] for r in rows.join(keys, same, "left_semi").select(BATCH_COLUMN).distinct().orderBy(BATCH_COLUMN).collect()]
+    if tags:
+        left = rows.where(F.col(BATCH_COLUMN).isin(tags)).join(keys, same, "left_anti").drop(BATCH_COLUMN)
+        replace_partitions(spark, table, tags, left.hint("rebalance", order_by).sortWithinPartitions(order_by) if order_by else left.hint("rebalance"))
+    return len(tags)
+
+
+def _finish_replacement(spark: SparkSession, table: str) -> None:
+    """Complete a replacement that was stopped while it switched partitions."""
+    home = table_location(spark, table) + MERGED
+    earlier = child_names(spark, home)
+    if earlier:
+        _point_to_merge(spark, table, f"{home}/{max(earlier)}")
+    spark.catalog.refreshTable(table)
+
+
+def replace_partitions(spark: SparkSession, table: str, tags: list[str], rows: DataFrame) -> None:
+    """Let `rows`, written beside the table's folder, stand for all rows of the given partitions."""
+    home = table_location(spark, table) + MERGED
     staging, merge = f"{home}-staging/{uuid.uuid4().hex}", f"{home}/{time.time_ns():020d}"
-    spread.write.parquet(f"{staging}/rows")
+    rows.write.parquet(f"{staging}/rows")
     spark.createDataFrame([(tag,) for tag in tags], "tag string").coalesce(1).write.text(f"{staging}/tags")
     make_path(spark, f"{staging}/none")
     make_path(spark, home)
-    fs, source = _fs_path(spark, staging)
-    if not fs.rename(source, _fs_path(spark, merge)[1]):
-        raise RuntimeError(f"could not publish {merge}")
+    move_path(spark, staging, merge)
     _point_to_merge(spark, table, merge)
-    return len(tags)
 
 
 def _point_to_merge(spark: SparkSession, table: str, merge: str) -> None:

@@ -8,6 +8,10 @@ With ``evolve=True`` each micro-batch first looks at the top-level keys of its
 own parseable lines; keys that are not yet columns (compared without case)
 become new text columns of the table and of the saved schema, and older rows
 read them as NULL. There is no replay and no restart.
+
+With ``rescue=True`` values that match no column are kept beside their row, in
+a map. With ``learn_types=True`` each micro-batch also counts which types the
+values of every field fit.
 """
 
 from __future__ import annotations
@@ -18,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadair.sources.landing import CORRUPT, READING_FIELDS, column_of, parse_lines, read_landing_lines
+from roadair.sources.json_values import FIELD_TYPES_DDL, field_types, other_values
+from roadair.sources.landing import CORRUPT, READING_FIELDS, column_of, key_of, parse_lines, read_landing, read_landing_lines, split_lines
 from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_layers, path_exists, register_table
 
-BRONZE_META = ("source_path", "line_no", "ingested_at")
-BRONZE_DDL = ("source_path STRING, line_no INT, ingested_at TIMESTAMP, "
+BRONZE_META = ("source_path", "line_no", "file_version", "ingested_at")
+RESCUED = "rescued_values"
+BRONZE_DDL = ("source_path STRING, line_no INT, file_version TIMESTAMP, ingested_at TIMESTAMP, "
               + ", ".join(f"{f} STRING" for f in READING_FIELDS) + f", {CORRUPT} STRING")
 
 
@@ -57,7 +63,7 @@ def bronze_fields(spark: SparkSession, layout: Layout) -> list[str]:
     """Reading fields of the bronze table as the catalog holds it now (another session may have widened it)."""
     spark.catalog.refreshTable(layout.bronze_table)
     cols = spark.table(layout.bronze_table).columns
-    skip = set(BRONZE_META) | {CORRUPT, BATCH_COLUMN}
+    skip = set(BRONZE_META) | {CORRUPT, BATCH_COLUMN, RESCUED}
     return [c for c in cols if c not in skip]
 
 
@@ -109,16 +115,26 @@ def size_listing(spark: SparkSession) -> None:
         spark.conf.set(LISTING_KEY, str(max(8, 2 * spark.sparkContext.defaultParallelism)))
 
 
-def _writer(layout: Layout, evolve: bool, tag_prefix: str):
+def field_types_table(layout: Layout) -> str:
+    return f"{layout.namespace('bronze')}.{layout.table}_field_types"
+
+
+def _writer(layout: Layout, evolve: bool, tag_prefix: str, rescue: bool = False, learn_types: bool = False):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if evolve:
+        tag = f"{tag_prefix}{batch_id:09d}"
+        if evolve or learn_types:
             # Read twice (keys, then rows), so keep the micro-batch in memory meanwhile.
             batch = batch.persist()
         fields = _evolve(batch, layout) if evolve else bronze_fields(spark, layout)
-        rows = parse_lines(batch, fields).withColumn("ingested_at", F.current_timestamp())
-        append_batch(rows, layout.bronze_table, f"{tag_prefix}{batch_id:09d}")
-        if evolve:
+        if learn_types:
+            append_batch(field_types(batch), field_types_table(layout), tag)
+        given = batch.withColumn(RESCUED, other_values(F.col("line"), [key_of(f) for f in fields])) if rescue else batch
+        rows = parse_lines(given, fields).withColumn("ingested_at", F.current_timestamp())
+        if rescue:
+            rows = rows.withColumn(RESCUED, F.when(F.col(CORRUPT).isNull(), F.col(RESCUED)))
+        append_batch(rows, layout.bronze_table, tag)
+        if evolve or learn_types:
             batch.unpersist()
     return write
 
@@ -129,20 +145,31 @@ MAX_FILES_PER_TRIGGER = 50_000
 
 
 def start_bronze(spark: SparkSession, layout: Layout, landing_root: str, evolve: bool = False,
-                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, tag_prefix: str = "b") -> StreamingQuery:
-    """Start the landing-to-bronze stream; it stops by itself once the files present are ingested."""
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, tag_prefix: str = "b", rescue: bool = False,
+                 learn_types: bool = False) -> StreamingQuery:
+    """Start the landing-to-bronze stream; it stops by itself once the files present are ingested.
+
+    With `rescue`, rows also get their line number, for which files are read whole.
+    """
     prepare_bronze(spark, layout)
-    lines = read_landing_lines(spark, landing_root, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    if learn_types:
+        register_table(spark, field_types_table(layout), FIELD_TYPES_DDL, layout.data_path("bronze", f"{layout.table}_field_types"))
+    if rescue:
+        if RESCUED not in spark.table(layout.bronze_table).columns:
+            spark.sql(f"ALTER TABLE {layout.bronze_table} ADD COLUMNS ({RESCUED} MAP<STRING, STRING>)")
+        lines = split_lines(read_landing(spark, landing_root, streaming=True, max_files_per_trigger=max_files_per_trigger))
+    else:
+        lines = read_landing_lines(spark, landing_root, streaming=True, max_files_per_trigger=max_files_per_trigger)
     size_listing(spark)
-    return (lines.writeStream.foreachBatch(_writer(layout, evolve, tag_prefix))
+    return (lines.writeStream.foreachBatch(_writer(layout, evolve, tag_prefix, rescue, learn_types))
             .option("checkpointLocation", layout.checkpoint("bronze_traffic"))
             .trigger(availableNow=True).start())
 
 
 def run_bronze(spark: SparkSession, layout: Layout, landing_root: str, evolve: bool = False,
-               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> None:
+               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, rescue: bool = False, learn_types: bool = False) -> None:
     """Ingest every landing file not yet ingested, then return."""
-    query = start_bronze(spark, layout, landing_root, evolve, max_files_per_trigger)
+    query = start_bronze(spark, layout, landing_root, evolve, max_files_per_trigger, rescue=rescue, learn_types=learn_types)
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(f"bronze stream failed: {query.exception()}")

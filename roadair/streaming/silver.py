@@ -9,12 +9,16 @@ written by the same micro-batch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadair.functions.parsing import parse_number
 from roadair.operators.silver import (
+    LINEAGE,
+    LINEAGE_SCHEMA,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
     clean_readings,
@@ -22,8 +26,10 @@ from roadair.operators.silver import (
     silver_select_sql,
 )
 from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_layers, register_table
+from roadair.sources.seen import SeenKeys, by_day
 from roadair.sources.tables import spread
 
+
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -31,7 +37,7 @@ def _ddl(schema) -> str:
 def prepare_silver(spark: SparkSession, layout: Layout, bronze_schema=None) -> None:
     """Namespaces and the silver table; with `bronze_schema`, also the quarantine table beside it."""
     ensure_layers(spark, layout)
-    register_table(spark, layout.silver_table, SILVER_SCHEMA, layout.data_path("silver"))
+    register_table(spark, layout.silver_table, f"{SILVER_SCHEMA}, {LINEAGE_SCHEMA}", layout.data_path("silver"))
     layout.created.update({layout.data_path("silver"), layout.checkpoint("silver_traffic")})
     if bronze_schema is not None:
         cols = [f for f in bronze_schema.fields if f.name != BATCH_COLUMN]
@@ -46,13 +52,15 @@ def seed_silver(spark: SparkSession, layout: Layout, history: DataFrame, tag: st
     append_batch(history.select(*SILVER_COLUMNS), layout.silver_table, tag, cluster_by="event_date")
 
 
-def _writer(layout: Layout, strict: bool, quarantine: bool, tag_prefix: str):
+def _writer(layout: Layout, strict: bool, quarantine: bool, tag_prefix: str, measures: Sequence[str] = ()):
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"{tag_prefix}{batch_id:09d}"
         batch = spread(batch)
         if quarantine:
             batch = batch.persist()
-        append_batch(clean_readings(batch, strict=strict), layout.silver_table, tag, cluster_by="event_date")
+        typed = batch.withColumns({m: parse_number(f"`{m}`") for m in measures})
+        kept = [*[c for c in LINEAGE if c in batch.columns], *measures]
+        append_batch(clean_readings(typed, strict=strict, keep=kept), layout.silver_table, tag, cluster_by="event_date")
         if quarantine:
             rejects = rejected_readings(batch.drop(BATCH_COLUMN))
             append_batch(rejects, layout.quarantine_table, tag)
@@ -94,24 +102,26 @@ def start_silver_sql(spark: SparkSession, layout: Layout, bronze: DataFrame | No
 
 
 def start_silver(spark: SparkSession, layout: Layout, strict: bool = False, quarantine: bool = False,
-                 tag_prefix: str = "s", bronze: DataFrame | None = None) -> StreamingQuery:
+                 tag_prefix: str = "s", bronze: DataFrame | None = None, measures: Sequence[str] = ()) -> StreamingQuery:
     """Start the bronze-to-silver stream; it stops by itself once bronze is drained.
 
+    `measures` are further bronze fields that silver has a DOUBLE column for.
+
     `bronze` may be any streaming DataFrame of bronze-shaped rows; by default it
     is the bronze table of the layout.
     """
     if bronze is None:
         bronze = bronze_stream(spark, layout)
     prepare_silver(spark, layout, bronze.schema if quarantine else None)
-    return (bronze.writeStream.foreachBatch(_writer(layout, strict, quarantine, tag_prefix))
+    return (bronze.writeStream.foreachBatch(_writer(layout, strict, quarantine, tag_prefix, measures))
             .option("checkpointLocation", layout.checkpoint("silver_traffic"))
             .trigger(availableNow=True).start())
 
 
 def run_silver(spark: SparkSession, layout: Layout, strict: bool = False, quarantine: bool = False,
-               bronze: DataFrame | None = None) -> None:
+               bronze: DataFrame | None = None, measures: Sequence[str] = ()) -> None:
     """Move every bronze row not yet moved into silver, then return."""
-    query = start_silver(spark, layout, strict, quarantine, bronze=bronze)
+    query = start_silver(spark, layout, strict, quarantine, bronze=bronze, measures=measures)
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(f"silver stream failed: {query.exception()}")
@@ -126,14 +136,21 @@ def once_table(layout: Layout) -> str:
     return f"{layout.namespace('silver')}.{layout.table}_once"
 
 
+def seen_readings(layout: Layout) -> SeenKeys:
+    """Readings that the table holds, by the day of their time: copies share it, and new readings are mostly of the last days."""
+    return SeenKeys(f"{layout.root}/_index/readings_once", READING, by_day("event_timestamp", *READING))
+
+
 def _append_new(layout: Layout, tag_prefix: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        tag, seen, table = f"{tag_prefix}{batch_id:09d}", seen_readings(layout), once_table(layout)
         arrival = F.struct("ingested_at", "source_path", F.col("event_date").isNull().alias("undated"), "event_date")
         firsts = (clean_readings(spread(batch), keep=("ingested_at", "source_path")).groupBy(*READING).agg(F.min(arrival).alias("a"))
-                  .select(*READING, "a.event_date", F.col("a.source_path").alias("first_file"), F.col("a.ingested_at").alias("first_ingested_at")))
-        known = batch.sparkSession.table(once_table(layout)).select(*[F.col(c).alias(f"known_{c}") for c in READING])
-        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in READING]
-        append_batch(firsts.join(known, same, "left_anti"), once_table(layout), f"{tag_prefix}{batch_id:09d}")
+                  .select(*READING, "a.event_date", F.col("a.source_path").alias("first_file"), F.col("a.ingested_at").alias("first_ingested_at"))
+                  .persist())
+        append_batch(seen.unseen(firsts, tag), table, tag)
+        seen.add(batch.sparkSession.table(table).where(F.col(BATCH_COLUMN) == tag), tag)
+        firsts.unpersist()
     return write
 
 
@@ -142,9 +159,10 @@ def run_silver_once(spark: SparkSession, layout: Layout, bronze: DataFrame | Non
     """Append every reading not seen before to a silver table that holds each one once, then return.
 
     Readings are equal when their typed values are, null included, however they
-    were written. A copy is recognised by the table itself, so neither its
-    delay nor a restart matters, and the stream keeps no state. Micro-batches
-    must come in order of arrival for ``first_file`` to be the first.
+    were written. A copy is recognised by a stored index of readings, so
+    neither its delay nor a restart matters, and a micro-batch reads only the
+    index of the days that its own readings are of. Micro-batches must come in
+    order of arrival for ``first_file`` to be the first.
     """
     if bronze is None:
         bronze = bronze_stream(spark, layout)

@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadair.functions.rounding import SPEED_DECIMAL
 from roadair.operators.gold import CO2_THRESHOLD, WINDOW, duration_micros, window_start
+from roadair.operators.partials import added_up, measures, partial_sums
 from roadair.operators.silver import clean_readings
 from roadair.sources.layout import Layout, append_batch, delete_path, ensure_layers, path_exists, register_table
 from roadair.sources.tables import spread
@@ -40,7 +40,6 @@ GOLD_STREAM_DDL = ("sensor_id STRING, window_start TIMESTAMP, window_end TIMESTA
                    "avg_speed_kmh DOUBLE, avg_co2_level DOUBLE, is_critical_co2_alert INT, emitted_by STRING")
 ALERT_DDL = ("sensor_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, avg_co2_level DOUBLE, "
              "total_vehicles BIGINT, emitted_by STRING")
-_PARTS = ["vehicles", "speed_sum", "speed_n", "speed_total", "speed_rows", "co2_sum", "co2_n"]
 DAY_MICROS = 86_400_000_000
 CHUNK_MICROS = 3_600_000_000
 
@@ -70,21 +69,18 @@ def _step_maxima(steps: DataFrame, carry) -> DataFrame:
 
 
 def _finish(windows: DataFrame, length_us: int, threshold: float) -> DataFrame:
-    # Exact unless a speed lies beyond the decimal's range; then over doubles, so that none is left out.
-    speed = (F.when(F.col("speed_n") < F.col("speed_rows"), F.round(F.col("speed_total") / F.col("speed_rows"), 1))
-             .when(F.col("speed_n") > 0, F.round(F.col("speed_sum") / F.col("speed_n"), 1).cast("double")))
-    co2 = F.expr("CASE WHEN co2_n > 0 THEN CAST(signum(co2_sum) * ((2 * abs(co2_sum) + co2_n) div (2 * co2_n)) "
-                 "AS DOUBLE) END")
-    alert = F.when((F.col("co2_n") > 0) & (F.col("co2_sum") > F.lit(threshold) * F.col("co2_n")), 1).otherwise(0)
     return windows.select("sensor_id", "window_start",
                           F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_us)).alias("window_end"),
-                          F.col("vehicles").alias("total_vehicles"), speed.alias("avg_speed_kmh"),
-                          co2.alias("avg_co2_level"), alert.cast("int").alias("is_critical_co2_alert"),
-                          "emitted_by")
+                          *measures(threshold), "emitted_by")
 
 
 class WatermarkedGold:
-    """The per-file watermark operator; `process` is the ``foreachBatch`` function."""
+    """The per-file watermark operator; `process` is the ``foreachBatch`` function.
+
+    `publish` takes the windows that a micro-batch closed.
+    """
+
+    name = "gold_stream"
 
     def __init__(self, layout: Layout, lateness_minutes: int = 10, duration: str = WINDOW,
                  threshold: float = CO2_THRESHOLD):
@@ -93,7 +89,7 @@ class WatermarkedGold:
         self.duration = duration
         self.length_us = duration_micros(duration)
         self.threshold = threshold
-        self.state_root = layout.checkpoint("gold_stream_state")
+        self.state_root = layout.checkpoint(f"{self.name}_state")
         self.written: list[int] = []
 
     def _state(self, spark: SparkSession, batch_id: int):
@@ -125,20 +121,8 @@ class WatermarkedGold:
         window_end_us = F.unix_micros("window_start") + F.lit(self.length_us)
         kept = (rows.join(steps.select("ingested_at", "source_path", "before_us"), ["ingested_at", "source_path"])
                 .where(F.col("before_us").isNull() | (window_end_us > F.col("before_us") - F.lit(self.lateness_us))))
-        partial = (kept.groupBy("sensor_id", "window_start")
-                   .agg(F.sum(F.col("vehicle_count").cast("bigint")).alias("vehicles"),
-                        F.sum(F.col("average_speed_kmh").try_cast(SPEED_DECIMAL)).cast("decimal(38,10)")
-                        .alias("speed_sum"),
-                        F.count(F.col("average_speed_kmh").try_cast(SPEED_DECIMAL)).alias("speed_n"),
-                        F.sum("average_speed_kmh").alias("speed_total"),
-                        F.count("average_speed_kmh").alias("speed_rows"),
-                        F.sum(F.col("co2_level_ppm").cast("bigint")).alias("co2_sum"),
-                        F.count("co2_level_ppm").alias("co2_n")))
-        merged = partial if opened is None else partial.unionByName(opened)
-        merged = (merged.groupBy("sensor_id", "window_start")
-                  .agg(*[F.sum(c).alias(c) for c in _PARTS])
-                  .withColumn("speed_sum", F.col("speed_sum").cast("decimal(38,10)"))
-                  .persist())
+        partial = partial_sums(kept, "sensor_id", "window_start")
+        merged = added_up(partial if opened is None else partial.unionByName(opened), "sensor_id", "window_start").persist()
 
         watermark = None if new_carry is None else new_carry - self.lateness_us
         closes = F.lit(watermark is not None) & (window_end_us <= F.lit(watermark if watermark is not None else 0))
@@ -162,12 +146,8 @@ class WatermarkedGold:
                         .groupBy("end_us").agg(F.min_by("source_path", F.struct("chunk", "order")).alias("emitted_by")))
         closed = closed.withColumn("end_us", window_end_us).join(first_closer, "end_us", "left").drop("end_us")
 
-        tag = f"w{batch_id:09d}"
         gold = _finish(closed, self.length_us, self.threshold).persist()
-        append_batch(gold, gold_stream_table(self.layout), tag)
-        append_batch(gold.where(F.col("is_critical_co2_alert") == 1)
-                     .select("sensor_id", "window_start", "window_end", "avg_co2_level", "total_vehicles",
-                             "emitted_by"), alert_table(self.layout), tag)
+        self.publish(gold, watermark, batch_id)
         here = f"{self.state_root}/v={batch_id}"
         still_open.write.mode("overwrite").parquet(f"{here}/open")
         spark.createDataFrame([(new_carry,)], "max_us long").write.mode("overwrite").parquet(f"{here}/carry")
@@ -180,6 +160,13 @@ class WatermarkedGold:
             delete_path(spark, f"{self.state_root}/v={old}")
             self.written.remove(old)
 
+    def publish(self, closed: DataFrame, watermark: int | None, batch_id: int) -> None:
+        tag = f"w{batch_id:09d}"
+        append_batch(closed, gold_stream_table(self.layout), tag)
+        append_batch(closed.where(F.col("is_critical_co2_alert") == 1)
+                     .select("sensor_id", "window_start", "window_end", "avg_co2_level", "total_vehicles",
+                             "emitted_by"), alert_table(self.layout), tag)
+
 
 def start_watermarked_gold(spark: SparkSession, layout: Layout, readings_stream: DataFrame,
                            lateness_minutes: int = 10) -> StreamingQuery:
