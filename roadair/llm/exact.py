@@ -1,14 +1,15 @@
 """Exact deduplication over an extendible-hash index kept on shared files.
 
-Every different text is one index entry, keyed by 64 bits of its SHA-256
-digest. A directory over the leading key bits says which bucket holds a key;
-while a bucket holds more entries than fit, the directory doubles and that
-bucket splits. Each bucket is written by one owner task, so a task deals with
-one key range whose size is bounded. Documents look up their entry by key and
-whole digest: entries that share a key are told apart by the digest's bytes.
-
-Copies are counted before the shuffle, so a text repeated by a third of all
-documents sends one row per task. Everything runs as DataFrame expressions.
+A text is keyed by 64 bits of its SHA-256 digest. A directory over the leading
+key bits says which bucket holds a key; while a bucket holds more texts than
+fit, the directory doubles and that bucket splits. Every document sends its
+entry to the task that owns its bucket. There equal keys are chained, and the
+digests' bytes tell apart the texts that share a key. Documents then look up
+their own text in the index.
+
+Copies are counted before they are sent to their owner, so a text repeated by a
+third of all documents costs one row per task. Everything runs as DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -35,18 +36,17 @@ def _leading_bits(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("bigint")
 
 
-def directory(entries: DataFrame, bucket_entries: int) -> DataFrame:
+def directory(rows: DataFrame, bucket_entries: int) -> DataFrame:
     """Buckets of the index: ``depth`` leading bits of the key and their value ``prefix``.
 
-    Starts with one bucket and doubles while any holds over ``bucket_entries``
-    entries. The counts per prefix stay in Spark; only whether any is overfull
-    reaches the driver.
+    Starts with one bucket and doubles while any holds over about
+    ``bucket_entries`` different keys. The counts per prefix stay in Spark; only
+    whether any is overfull reaches the driver.
     """
-    spark = entries.sparkSession
     found, depth = None, 0
-    open_keys = entries.select("key")
+    open_keys = rows.select("key")
     while True:
-        counts = open_keys.groupBy(_leading_bits(F.col("key"), depth).alias("prefix")).agg(F.count("*").alias("entries"))
+        counts = open_keys.groupBy(_leading_bits(F.col("key"), depth).alias("prefix")).agg(F.approx_count_distinct("key").alias("entries"))
         counts = stored(counts.withColumn("depth", F.lit(depth)), "exact-directory")
         full = counts.where(F.col("entries") > bucket_entries)
         done = depth == MAX_DEPTH or full.isEmpty()
@@ -58,24 +58,29 @@ def directory(entries: DataFrame, bucket_entries: int) -> DataFrame:
         depth += 1
 
 
-def build_index(rows: DataFrame, path: str, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
+def _in_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Adds the ``bucket`` that holds each row's key."""
+    depths = sorted(r.depth for r in buckets.select("depth").distinct().collect()) or [0]  # one number per doubling, at most MAX_DEPTH
+    own = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), _leading_bits(F.col("key"), d).alias("prefix")) for d in depths]))
+    return (rows.select("*", own.alias("at")).select(*rows.columns, "at.*").join(buckets.select("depth", "prefix"), ["depth", "prefix"])
+            .select(*rows.columns, F.concat_ws("-", F.col("depth").cast("string"), F.col("prefix").cast("string")).alias("bucket")))
+
+
+def build_index(rows: DataFrame, path: str) -> DataFrame:
     """Write an entry for every different text to ``path``, one folder per bucket, and read the index back.
 
-    ``rows``: ``id``, ``points`` (code points of the original text), ``digest``.
-    An entry has ``key``, ``digest``, ``keep_id`` and ``group_size``.
+    ``rows``: ``id``, ``points`` (code points of the original text), ``digest``,
+    ``key`` and ``bucket``. An entry has ``bucket``, ``key``, ``digest``,
+    ``keep_id`` and ``group_size``.
     """
     best = F.min(F.struct((-F.col("points")).alias("shorter"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id")))
-    entries = stored(rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size")).select(
-        F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("bigint").alias("key"), "digest",
-        F.col("best")["id"].alias("keep_id"), "group_size"), "exact-entries")
-    buckets = directory(entries, bucket_entries)
-    depths = [r.depth for r in buckets.select("depth").distinct().collect()] or [0]  # one number per doubling, at most MAX_DEPTH
-    own = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), _leading_bits(F.col("key"), d).alias("prefix")) for d in sorted(depths)]))
-    placed = (entries.select("*", own.alias("at")).select("key", "digest", "keep_id", "group_size", "at.depth", "at.prefix")
-              .join(buckets.select("depth", "prefix"), ["depth", "prefix"])
-              .withColumn("bucket", F.concat_ws("-", F.col("depth").cast("string"), F.col("prefix").cast("string"))))
-    placed.repartition("bucket").sortWithinPartitions("bucket", "key").drop("depth", "prefix").write.partitionBy("bucket").parquet(path)
-    return rows.sparkSession.read.schema(placed.drop("depth", "prefix").schema).parquet(path)
+    counted = (rows.groupBy("bucket", "key", "digest", F.spark_partition_id().alias("task"))
+               .agg(best.alias("best"), F.count("*").alias("copies")).drop("task"))
+    # Within a bucket's owner, equal keys lie together and are told apart by the whole digest.
+    owned = counted.repartition("bucket").groupBy("bucket", "key", "digest").agg(F.min("best").alias("best"), F.sum("copies").alias("group_size"))
+    entries = owned.select("key", "digest", F.col("best")["id"].alias("keep_id"), "group_size", "bucket")
+    entries.sortWithinPartitions("bucket", "key").write.partitionBy("bucket").parquet(path)
+    return rows.sparkSession.read.schema(entries.schema).parquet(path)
 
 
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
@@ -88,8 +93,10 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = stored(docs.select(F.col(doc_id).alias("id"), F.char_length(body).alias("points"),
-                              F.unhex(F.sha2(normalised(F.col(text)), 256)).alias("digest")), "exact-rows")
-    index = build_index(rows, new_run_dir(docs.sparkSession, "exact-index"), bucket_entries)
-    return rows.join(index.select("digest", "keep_id", "group_size"), "digest").select(
+                              F.unhex(F.sha2(normalised(F.col(text)), 256)).alias("digest"))
+                  .withColumn("key", F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("bigint")), "exact-rows")
+    placed = _in_buckets(rows, directory(rows, bucket_entries))
+    index = build_index(placed, new_run_dir(docs.sparkSession, "exact-index"))
+    return placed.join(index, ["bucket", "key", "digest"]).select(
         F.col("id").alias(doc_id), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

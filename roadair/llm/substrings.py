@@ -4,8 +4,11 @@ Each text is cut into sentences, and every run of ``RUN`` consecutive
 sentences is hashed; where these are short, the run goes on until it has
 ``LEAST_WORDS`` words. Hashes are counted over all documents. The first document
 that holds a run keeps it; in the others, and where the same document repeats
-it, every sentence of the run is removed. A run that a third of all documents
-share is counted within each task before the shuffle.
+it, every sentence of the run is removed.
+
+Only hashes are shuffled to count them, and runs that occur once are left out
+from then on. The few runs that very many documents hold stay where they are:
+their first document is found with one row per task and sent back.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from zlib import crc32
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadair.llm.stored import stored
@@ -29,6 +32,8 @@ LONGEST_SENTENCE = 12
 REACH = 4
 #: Runs with fewer words repeat by chance.
 LEAST_WORDS = 12
+#: Runs of which there are more copies, and more than one in a hundred thousand of all runs, are not shuffled.
+COMMON_COPIES = 100_000
 _ENDS = re.compile(r"[.!?]+\s+|\n(?:\s*\n)?")
 _WORDS = re.compile(r"\s*\S+\s*")
 
@@ -103,7 +108,8 @@ def run_hashes(text: str, run: int = RUN, least_words: int = LEAST_WORDS) -> Ite
 
 
 def _text_key(text: str) -> Column:
-    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    # Half of the hash: it only tells apart different texts under one id.
+    return F.shiftright(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), 32).cast("int")
 
 
 def _runs(docs: DataFrame, doc_id: str, text: str, run: int, least_words: int) -> DataFrame:
@@ -129,7 +135,21 @@ def _runs(docs: DataFrame, doc_id: str, text: str, run: int, least_words: int) -
                 ["doc", "text_key", "place", "length", "digest", "digest2", "again"])
 
     kind = given.schema["doc"].dataType.simpleString()
-    return given.mapInArrow(extract, f"doc {kind}, text_key bigint, place int, length int, digest bigint, digest2 int, again boolean")
+    return given.mapInArrow(extract, f"doc {kind}, text_key int, place int, length int, digest bigint, digest2 int, again boolean")
+
+
+def _later_copies(runs: DataFrame) -> DataFrame:
+    """Rows of ``runs`` but for the first of each hash, with the document (``first``) that keeps the run."""
+    own = F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "text_key")
+    copied = stored(runs.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1"), "sentence-run-counts")
+    limit = max(COMMON_COPIES, runs.count() // 100_000)
+    alike = Window.partitionBy("digest", "digest2")
+    rare = runs.join(copied.where(F.col("times") <= limit), "digest", "left_semi").select("*", F.min(own).over(alike).alias("first"))
+    # At most a hundred thousand hashes can each have such a share of all runs.
+    common = runs.join(F.broadcast(copied.where(F.col("times") > limit).select("digest")), "digest")
+    firsts = common.groupBy("digest", "digest2").agg(F.min(own).alias("first"))
+    both = rare.unionByName(common.join(F.broadcast(firsts), ["digest", "digest2"]))
+    return both.where(F.col("again") | ~own.eqNullSafe(F.col("first")))
 
 
 def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = RUN, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -142,10 +162,7 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", r
     A null id comes after every other and isn't listed in ``first_ids``.
     """
     runs = stored(_runs(docs, doc_id, text, run, least_words), "sentence-runs")
-    own = F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "text_key")
-    repeated = (runs.groupBy("digest", "digest2").agg(F.count("*").alias("times"), F.min(own).alias("first"))
-                .where("times > 1").select("digest", "digest2", "first"))
-    later = runs.join(repeated, ["digest", "digest2"]).where(F.col("again") | ~own.eqNullSafe(F.col("first")))
+    later = _later_copies(runs)
     return later.groupBy(F.col("doc").alias(doc_id), "text_key").agg(
         F.sort_array(F.collect_set(F.struct("place", "length"))).alias("places"),
         F.sort_array(F.collect_set("first.doc")).alias("first_ids"))

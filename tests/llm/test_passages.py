@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from roadair.llm import substrings
 from roadair.llm.decontamination import contained_items, drop_contaminated, exact_shingles, plain_words
 from roadair.llm.licenses import TEMPLATES, license_notices
 from roadair.llm.queries import repeated_passages, table
@@ -82,7 +83,7 @@ def test_documents_without_repeats_come_back_too(spark, sf0001):
     assert all(r.text == given[i] for i, r in found.items() if not r.removed_sentences)
 
 
-def test_removal_equals_brute_force(spark):
+def test_removal_equals_brute_force(spark, monkeypatch):
     random.seed(5)
     lines = [prose(k, random.randrange(3, 15)) for k in range(30)]
     rows = [(k, "\n".join(random.choice(lines) for _ in range(random.randrange(1, 25)))) for k in range(40)]
@@ -99,13 +100,16 @@ def test_removal_equals_brute_force(spark):
             seen.add((i, digest))
         expected[i] = "".join(s for k, s in enumerate(sentences(text)) if k not in covered)
     docs = spark.createDataFrame([(*r, "d", 1) for r in rows], DOCS)
-    assert {r.doc_id: r.text for r in remove_repeated_runs(docs).collect()} == expected
+    for common_copies in (100_000, 3):
+        monkeypatch.setattr(substrings, "COMMON_COPIES", common_copies)
+        assert {r.doc_id: r.text for r in remove_repeated_runs(docs).collect()} == expected
 
 
 def benchmark_rows():
     items = [(k, prose(1000 + k, 12 + 5 * k)) for k in range(12)] + [(50, None), (51, ""), (52, "too short here"), (3, prose(1003, 27))]
     docs = [(k, f"{prose(k, 500)}\n{items[k][1].upper()}\n{prose(k + 300, 3000 * (k % 2))}") for k in range(12)]
-    docs += [(30, prose(30, 900)), (31, None), (32, ""), (33, " ".join(items[9][1].split()[:52])), (34, " ".join(items[9][1].split()[:30]))]
+    docs += [(30, prose(30, 900)), (31, None), (32, ""), (33, " ".join(items[9][1].split()[:52])), (34, " ".join(items[9][1].split()[:30])),
+             (35, "It is Too short, here."), (36, "short here too")]
     return docs, items
 
 
@@ -116,17 +120,24 @@ def test_benchmark_items_equal_brute_force(spark, slice_bytes):
     items = spark.createDataFrame(given, "item_id bigint, text string")
     expected = []
     for i, text in rows:
-        held = exact_shingles(plain_words(text or ""), 5)
         for item, wanted in given:
-            own = exact_shingles(plain_words(wanted or ""), 5)
+            length = min(5, len(plain_words(wanted or "")))
+            held, own = (exact_shingles(plain_words(t or ""), length) if length else set() for t in (text, wanted))
             if own and len(own & held) / len(own) >= 0.8:
                 expected.append((i, item))
     found = contained_items(docs, items, slice_bytes=slice_bytes).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
-    assert {33} <= {i for i, _ in expected} and 34 not in {i for i, _ in expected}
+    assert {33, 35} <= {i for i, _ in expected} and 34 not in {i for i, _ in expected}
     clean = drop_contaminated(docs, items, slice_bytes=slice_bytes)
     assert clean.schema == docs.schema
-    assert sorted(r.doc_id for r in clean.collect()) == [30, 31, 32, 34]
+    assert sorted(r.doc_id for r in clean.collect()) == [30, 31, 32, 34, 36]
+
+
+def test_items_are_found_at_low_thresholds_too(spark):
+    item = prose(7, 200)
+    docs = spark.createDataFrame([(k, " ".join([prose(k, 300), *item.split()[k % 150:k % 150 + 26], prose(k + 900, 300)]), "d", 1) for k in range(150)], DOCS)
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert contained_items(docs, items, threshold=0.1).count() == 150
 
 
 def test_licence_notices_are_found_in_long_texts(spark):
