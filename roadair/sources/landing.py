@@ -11,6 +11,7 @@ line are read whole again, to number their lines for the quarantine.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def _reader(spark: SparkSession, streaming: bool, max_files_per_trigger: int | N
 
 
 def _marker(root: str) -> str:
-    return (root.split(":", 1)[-1] if root.startswith("file:") else root) + "/"
+    return re.sub("^file:/+", "/", root) + "/"  # local roots may have one slash or three
 
 
 def _relative(root: str):

@@ -25,7 +25,7 @@ from roadair.operators.revisions import touched_windows
 from roadair.operators.silver import LINEAGE, clean_readings
 from roadair.operators.upsert import merge_gold_windows, run_gold_merge
 from roadair.sources.landing import landing_versions, parse_lines, read_landing_lines
-from roadair.sources.layout import Layout, append_batch, delete_rows, ensure_layers, register_table
+from roadair.sources.layout import Layout, append_batch, delete_rows, ensure_layers, make_path, register_table
 from roadair.streaming.bronze import bronze_fields, run_bronze
 from roadair.streaming.silver import run_silver
 
@@ -62,8 +62,9 @@ def apply_corrections(spark: SparkSession, layout: Layout, landing_root: str, du
     run_bronze(spark, layout, landing_root)
     run_silver(spark, layout)
     ensure_layers(spark, layout, ("gold",))
-    windows = corrected_windows_table(layout)
-    register_table(spark, windows, CORRECTED_DDL, layout.data_path("gold", f"{layout.table}_corrected_windows"))
+    windows, folder = corrected_windows_table(layout), layout.data_path("gold", f"{layout.table}_corrected_windows")
+    make_path(spark, folder)  # a stream can follow the empty table, too
+    register_table(spark, windows, CORRECTED_DDL, folder)
     outdated = outdated_files(spark, layout, landing_root).persist()
     # The reader needs the names of the files to read; only overwritten ones and files that were empty are among them.
     paths = sorted({r.source_path for r in outdated.select("source_path").collect()})

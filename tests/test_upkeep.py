@@ -54,6 +54,7 @@ def test_corrections_reach_gold(spark, layout, scratch):
         "a/corrected.json": [reading("S1", 1, 5), reading("S2", 1, 7)], "a/kept.json": [reading("S1", 2, 1)],
         "b/emptied.json": [reading("S3", 9, 2, day=12)], "b/filled.json": [], "b/same day.json": [reading("S2", 30, 4)]})
     medallion.run_pipeline(spark, layout, landing, materialize_gold=True)
+    assert apply_corrections(spark, layout, f"file://{landing}") == 0
     columns = ["source_path", "ingested_at", "sensor_id"]
     before = bag(spark.table(layout.bronze_table).where("source_path LIKE '%kept%'").select(*columns))
     write(landing, 2, {"a/corrected.json": [reading("S1", 1, 50, 500), reading("S1", 20, 3)], "b/emptied.json": [], "b/filled.json": [reading("S4", 1, 1)]})
