@@ -6,6 +6,9 @@ lies whole in one window. How alike a window and a notice within it are at
 least follows from their sizes; a class gets as many MinHash bands, of one hash
 each, as it takes to miss such a pair less than once in a million. Templates
 that share a band with a window are checked by exact shingle containment.
+
+Some licences have notices that differ in a few words. Where like notices of two
+licences fit the same place, only the one that fits better counts.
 """
 
 from __future__ import annotations
@@ -26,30 +29,48 @@ SHINGLE = 5
 THRESHOLD = 0.8
 MISS = 1e-6
 
-#: Notices as licensors ask for them, and their usual one-line forms.
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+        "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:")
+_BSD_CLAUSES = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+                "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+                "disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+              "from this software without specific prior written permission.")
+
+#: Notices as licensors ask for them, and their usual one-line forms. The opening that BSD licences share doesn't say which one it is.
 TEMPLATES = {
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.", _GNU.format("Affero General Public License", 3)],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met:",
-    ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+    "BSD": [_BSD],
+    "BSD-2-Clause": [f"{_BSD} {_BSD_CLAUSES}"],
+    "BSD-3-Clause": [f"{_BSD} {_BSD_CLAUSES} {_BSD_NAMES}"],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
+    "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."],
+    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
+    "CC0-1.0": ["The author has waived all copyright and related or neighboring rights to this work.", "This work is marked with CC0 1.0 Universal."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", _GNU.format("General Public License", 2)],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", _GNU.format("General Public License", 3)],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.", _GNU.format("Lesser General Public License", 2.1)],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.", _GNU.format("Lesser General Public License", 3)],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+        "this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ],
 }
 
 
@@ -70,6 +91,7 @@ class LicenseSearch:
     names: list[str] = field(default_factory=list)
     shingles: list[set[bytes]] = field(default_factory=list)
     classes: list[SizeClass] = field(default_factory=list)
+    windows: list[int] = field(default_factory=list)
 
     @classmethod
     def of(cls, templates: dict[str, list[str]], size: int = SHINGLE, threshold: float = THRESHOLD) -> LicenseSearch:
@@ -82,6 +104,7 @@ class LicenseSearch:
                 by_size.setdefault(1 << (len(hashes) - 1).bit_length(), []).append((len(search.names), np.unique(hashes)))
                 search.names.append(name)
                 search.shingles.append(exact_shingles(plain_words(notice), size))
+        search.windows = [2 << (len(s) - 1).bit_length() for s in search.shingles]
         random = np.random.default_rng(5)
         for largest, members in sorted(by_size.items()):
             held = [math.ceil(threshold * len(h) - 1e-9) for _, h in members]
@@ -109,7 +132,16 @@ class LicenseSearch:
                 if share >= self.threshold and share > best.get((row, template), (0, 0))[0]:
                     best[row, template] = (share, start)
         for (row, template), (share, start) in sorted(best.items()):
-            yield row, template, share, start
+            others = ((t, *best[row, t]) for t in range(len(self.names)) if (row, t) in best)
+            if not any(self._better(other, (template, share, start)) for other in others):
+                yield row, template, share, start
+
+    def _better(self, a: tuple[int, float, int], b: tuple[int, float, int]) -> bool:
+        """Whether template ``a`` is another licence's, like ``b``, and fits the same place better: by its share, or as the longer one."""
+        own, near = self.shingles[b[0]], self.shingles[a[0]]
+        same_place = a[2] < b[2] + self.windows[b[0]] and b[2] < a[2] + self.windows[a[0]]
+        return (self.names[a[0]] != self.names[b[0]] and same_place and len(own & near) >= len(own) / 2
+                and (a[1], len(near)) > (b[1], len(own)))
 
     def _candidates(self, hashes, rows, own) -> set[tuple[int, int, int, int]]:
         found = set()

@@ -134,7 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str, features: TextFeatures
               .select(F.col(doc_id).alias("_id"), F.col(label).cast("double").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_label").limit(plan.max_examples))
     # The sample has at most max_examples rows of two numbers each, so it always fits a broadcast.
-    chosen = docs.join(F.broadcast(sample), docs[doc_id] == F.col("_id")).select(F.col(text).alias("_text"), "_label", "_id")
+    given = docs.select(F.col(doc_id).alias("_own"), F.col(text).alias("_text"))
+    chosen = given.join(F.broadcast(sample), F.col("_own") == F.col("_id")).select("_text", "_label", "_id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -146,8 +146,26 @@ def test_licence_notices_are_found_in_long_texts(spark):
     rows += [(90, None), (91, ""), (92, prose(92, 5000)), (93, "this program is free software they said")]
     found = license_notices(spark.createDataFrame([(*r, "d", 1) for r in rows], DOCS)).collect()
     pairs = {(r.doc_id, r.license) for r in found}
-    assert pairs >= {(k, name) for k, (name, _) in enumerate(notices)}
-    assert all(i < len(notices) for i, _ in pairs)
+    assert pairs == {(k, name) for k, (name, _) in enumerate(notices)}
+
+
+def test_licence_notices_equal_a_search_at_every_word(spark):
+    notices = [notice for own in TEMPLATES.values() for notice in own]
+    rows = [(k, f"{prose(k, 300)} {a} {prose(k + 50, 200)} {b.replace(' this ', ' our ')} {prose(k + 90, 20)}")
+            for k, (a, b) in enumerate(zip(notices, notices[9:] + notices[:9]))]
+    rows.append((99, f"{prose(5, 40)} Licensed under CC BY-SA 4.0. Released under the MIT License. {prose(6, 40)}"))
+    found = {(r.doc_id, r.license) for r in license_notices(spark.createDataFrame([(*r, "d", 1) for r in rows], DOCS)).collect()}
+    for doc, text in rows:
+        held = exact_shingles(plain_words(text), 5)
+        shares = {}
+        for name, own in TEMPLATES.items():
+            for notice in own:
+                wanted = exact_shingles(plain_words(notice), 5)
+                shares[name] = max(shares.get(name, 0), len(wanted & held) / len(wanted))
+        names = {name for d, name in found if d == doc}
+        assert names <= {name for name, share in shares.items() if share >= 0.8}
+        assert names and all(name in names for name, share in shares.items() if share == 1 and name in ("MIT", "ISC", "MPL-2.0", "Apache-2.0"))
+    assert {name for d, name in found if d == 99} == {"CC-BY-SA-4.0", "MIT"}
 
 
 @pytest.mark.parametrize("operator", [

@@ -78,9 +78,16 @@ def test_without_labels_every_text_scores_one_half(spark, rows):
     assert [r.score for r in scored(docs, model, {"doc_id": F.col("doc_id")}).collect()] == [0.5] * len(rows)
 
 
-@pytest.mark.parametrize("job, label, floor", [(queries.document_quality, "quality", 0.9), (queries.document_toxicity, "toxic", 0.9)])
-def test_held_out_accuracy(spark, data_root, job, label, floor):
+@pytest.mark.parametrize("job, label, recall, precision", [(queries.document_quality, "quality", 0.97, 0.97), (queries.document_toxicity, "toxic", 0.85, 0.95)])
+def test_held_out_recall_and_precision(spark, data_root, job, label, recall, precision):
     folder = f"{data_root}/sf0.1"
-    found = job(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id").where("held_out")
-    right = found.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0]
-    assert right > floor
+    found = job(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id").where("held_out").groupBy("predicted", label).count().collect()
+    counts = {(r[0], r[1]): r[2] for r in found}
+    right = counts[1, 1]
+    assert right >= recall * (right + counts.get((0, 1), 0)) and right >= precision * (right + counts.get((1, 0), 0))
+
+
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(k, f"word{k % 2} text", k, k, k) for k in range(60)], "doc_id bigint, text string, _id int, _label int, _own int")
+    model = quality.train_quality(docs, docs.selectExpr("doc_id", "doc_id % 2 quality"))
+    assert quality.keep_good(docs, model).columns == docs.columns
