@@ -124,7 +124,10 @@ FORECAST_SCHEMA = ("sensor_id string, next_window_start timestamp, alert_probabi
 
 
 def forecast_alerts(gold: DataFrame, holdout_share: float = 0.2, duration_s: int = 300) -> DataFrame:
-    """Per sensor: probability that its next window alerts, with the model's hold-out quality."""
+    """Per sensor: probability that its next window alerts, with the model's hold-out quality.
+
+    Forecasts and quality are NULL where there is no window to learn from.
+    """
     gold = gold.persist()
     feats = window_features(gold, duration_s)
     span = gold.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
@@ -135,6 +138,10 @@ def forecast_alerts(gold: DataFrame, holdout_share: float = 0.2, duration_s: int
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     data = assembler.transform(feats)
     train, test = data.where(F.col("window_start") < F.lit(cut)), data.where(F.col("window_start") >= F.lit(cut))
+    latest = gold.groupBy("sensor_id").agg(F.max("window_start").alias("last_start"))
+    if train.isEmpty() or test.isEmpty():
+        unknown = [F.lit(None).cast(kind).alias(name) for name, kind in (f.split() for f in FORECAST_SCHEMA.split(", ")[2:])]
+        return latest.select("sensor_id", (F.col("last_start") + F.expr(f"INTERVAL {duration_s} SECONDS")).alias("next_window_start"), *unknown)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
@@ -143,7 +150,6 @@ def forecast_alerts(gold: DataFrame, holdout_share: float = 0.2, duration_s: int
                          .alias("base")).first()
 
     # Features of each sensor's next window: its latest window plus the time of day that follows.
-    latest = gold.groupBy("sensor_id").agg(F.max("window_start").alias("last_start"))
     next_rows = latest.select("sensor_id", (F.col("last_start") + F.expr(f"INTERVAL {duration_s} SECONDS"))
                               .alias("window_start"),
                               F.lit(None).cast("double").alias("avg_co2_level"),

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from roadair.operators.models import cluster_profiles
+from roadair.operators.models import cluster_profiles, forecast_alerts
 from roadair.plans import jobs
 
 
@@ -32,3 +32,10 @@ def test_forecast_beats_chance_on_held_out_windows(spark, sf001):
     assert len(rows) == sensors
     assert rows[0].holdout_auc > 0.6
     assert all(0.0 <= r.alert_probability <= 1.0 for r in rows)
+
+
+def test_forecast_with_nothing_to_learn_from(spark):
+    window = spark.sql("SELECT 'S' sensor_id, TIMESTAMP '2025-03-10 10:00:00Z' window_start, TIMESTAMP '2025-03-10 10:05:00Z' window_end, "
+                       "5L total_vehicles, 1D avg_speed_kmh, 500D avg_co2_level, 1 is_critical_co2_alert")
+    (row,) = forecast_alerts(window).collect()
+    assert row.sensor_id == "S" and row.next_window_start.minute == 5 and row.alert_probability is None and row.holdout_auc is None
