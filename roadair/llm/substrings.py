@@ -33,7 +33,7 @@ REACH = 4
 #: Runs with fewer words repeat by chance.
 LEAST_WORDS = 12
 #: Runs of which there are more copies, and more than one in a hundred thousand of all runs, are not shuffled.
-COMMON_COPIES = 100_000
+COMMON_COPIES = 10_000
 _ENDS = re.compile(r"[.!?]+\s+|\n(?:\s*\n)?")
 _WORDS = re.compile(r"\s*\S+\s*")
 
