@@ -76,11 +76,10 @@ TEMPLATES = {
 
 @dataclass
 class SizeClass:
-    """Templates of up to ``largest`` shingles, with their smallest hash in each band."""
+    """Templates of up to ``largest`` shingles, with their smallest hash in each band (one row per band)."""
 
     largest: int
-    templates: list[int]
-    factors: np.ndarray
+    templates: np.ndarray
     minima: np.ndarray
 
 
@@ -92,6 +91,7 @@ class LicenseSearch:
     shingles: list[set[bytes]] = field(default_factory=list)
     classes: list[SizeClass] = field(default_factory=list)
     windows: list[int] = field(default_factory=list)
+    factors: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
 
     @classmethod
     def of(cls, templates: dict[str, list[str]], size: int = SHINGLE, threshold: float = THRESHOLD) -> LicenseSearch:
@@ -105,14 +105,15 @@ class LicenseSearch:
                 search.names.append(name)
                 search.shingles.append(exact_shingles(plain_words(notice), size))
         search.windows = [2 << (len(s) - 1).bit_length() for s in search.shingles]
-        random = np.random.default_rng(5)
-        for largest, members in sorted(by_size.items()):
+        bands = {}
+        for largest, members in by_size.items():
             held = [math.ceil(threshold * len(h) - 1e-9) for _, h in members]
             alike = min(n / (2 * largest + len(h) - n) for n, (_, h) in zip(held, members))
-            bands = math.ceil(math.log(MISS) / math.log(1 - alike))
-            factors = random.integers(0, 1 << 63, bands, np.uint64) * np.uint64(2) + np.uint64(1)
-            minima = np.array([[(h * f).min() for _, h in members] for f in factors])
-            search.classes.append(SizeClass(largest, [k for k, _ in members], factors, minima))
+            bands[largest] = math.ceil(math.log(MISS) / math.log(1 - alike))
+        search.factors = np.random.default_rng(5).integers(0, 1 << 63, max(bands.values()), np.uint64) * np.uint64(2) + np.uint64(1)
+        for largest, members in sorted(by_size.items()):
+            minima = np.array([[(h * f).min() for _, h in members] for f in search.factors[:bands[largest]]])
+            search.classes.append(SizeClass(largest, np.array([k for k, _ in members]), minima))
         return search
 
     def found_in(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
@@ -144,16 +145,25 @@ class LicenseSearch:
                 and (a[1], len(near)) > (b[1], len(own)))
 
     def _candidates(self, hashes, rows, own) -> set[tuple[int, int, int, int]]:
-        found = set()
+        """Row, start, window class and template where a window shares a band with a template.
+
+        Windows of all classes share their bands: the smallest hash of a long window is that of its parts.
+        """
+        found, levels, finer = set(), [], None
         for group in self.classes:
             blocks = np.flatnonzero(own % group.largest == 0)
             joined = np.append(rows[blocks[1:]] == rows[blocks[:-1]], False)
-            for factor, minima in zip(group.factors, group.minima):
-                least = np.minimum.reduceat(hashes * factor, blocks)
-                window = np.where(joined, np.minimum(least, np.append(least[1:], least[-1])), least)
-                for template, minimum in zip(group.templates, minima):
-                    for k in np.flatnonzero(window == minimum):
-                        found.add((int(rows[blocks[k]]), int(own[blocks[k]]), group.largest, template))
+            levels.append((group, blocks, joined, blocks if finer is None else np.searchsorted(finer, blocks)))
+            finer = blocks
+        for band, factor in enumerate(self.factors):
+            least = hashes * factor
+            for group, blocks, joined, parts in levels:
+                least = np.minimum.reduceat(least, parts)
+                if band < len(group.minima):
+                    window = np.where(joined, np.minimum(least, np.append(least[1:], least[-1])), least)
+                    for k in np.flatnonzero(np.isin(window, group.minima[band])):
+                        for template in group.templates[group.minima[band] == window[k]]:
+                            found.add((int(rows[blocks[k]]), int(own[blocks[k]]), group.largest, int(template)))
         return found
 
 
