@@ -65,7 +65,8 @@ def latest_status(gold: DataFrame) -> DataFrame:
               .agg(F.max_by(F.struct("window_start", "window_end", "total_vehicles", "avg_speed_kmh",
                                      "avg_co2_level", "is_critical_co2_alert"), "window_start").alias("w"))
               .select("sensor_id", "w.*"))
-    newest = latest.agg(F.max("window_end")).scalar()
+    # One row per sensor: few enough to scan in one task, where a second read of gold would cost far more.
+    newest = F.max("window_end").over(Window.partitionBy())
     lag = (F.unix_seconds(newest) - F.unix_seconds("window_end")).cast("bigint")
     return latest.select("sensor_id", "window_start", "total_vehicles", "avg_speed_kmh", "avg_co2_level",
                          "is_critical_co2_alert", F.floor(lag / 60).cast("bigint").alias("lag_minutes"))

@@ -67,7 +67,7 @@ def write_silver_by_date(spark: SparkSession, silver: DataFrame, layout: Layout)
     from roadair.sources.layout import ensure_layers
     ensure_layers(spark, layout, ("silver",))
     name = f"{layout.namespace('silver')}.traffic_by_date"
-    (silver.write.partitionBy("event_date").mode("overwrite")
+    (silver.hint("rebalance", "event_date").write.partitionBy("event_date").mode("overwrite")
      .option("path", layout.data_path("silver", "traffic_by_date")).saveAsTable(name))
     return name
 
