@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadair.operators.gold import gold_view_sql
-from roadair.sources.layout import Layout, ensure_layers
+from roadair.sources.layout import Layout, ensure_columns, ensure_layers
 from roadair.streaming.bronze import bronze_fields, prepare_bronze, run_bronze, save_fields
 from roadair.streaming.silver import prepare_silver, run_silver
 
@@ -15,11 +15,7 @@ def add_measures(spark: SparkSession, layout: Layout, measures: list[str]) -> No
     prepare_bronze(spark, layout)
     prepare_silver(spark, layout)
     for table, kind in ((layout.bronze_table, "STRING"), (layout.silver_table, "DOUBLE")):
-        spark.catalog.refreshTable(table)
-        present = {c.lower() for c in spark.table(table).columns}
-        missing = [m for m in measures if m.lower() not in present]
-        if missing:
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{m}` {kind}' for m in missing)})")
+        ensure_columns(spark, table, dict.fromkeys(measures, kind))
     save_fields(spark, layout, bronze_fields(spark, layout))
 
 

@@ -167,15 +167,6 @@ def streaming_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    "total_vehicles", "emitted_by")
 
 
-def gold_streaming_native(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming gold over the readings with Spark's built-in watermark (advancing once per micro-batch)."""
-    from roadair.streaming.watermark import native_gold_table, start_native_watermarked_gold
-    layout = fresh_layout(spark, "gold_native")
-    query = start_native_watermarked_gold(spark, layout, readings_as_bronze(spark, data_dir))
-    query.awaitTermination()
-    return spark.table(native_gold_table(layout)).select(*GOLD_COLUMNS)
-
-
 def silver_stream_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver written as SQL over a temp view of the bronze readings stream, then read from the table."""
     from roadair.streaming.silver import start_silver_sql

@@ -100,6 +100,15 @@ def register_table(spark: SparkSession, name: str, ddl: str, path: str, partitio
             _point_to_merge(spark, name, f"{path}{MERGED}/{merge}")
 
 
+def ensure_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> None:
+    """Add the columns (name to type) that a table doesn't have yet; rows already written read them as NULL."""
+    spark.catalog.refreshTable(table)
+    present = {c.lower() for c in spark.table(table).columns}
+    missing = [f"{_quoted(name)} {kind}" for name, kind in columns.items() if name.lower() not in present]
+    if missing:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(missing)})")
+
+
 def _add_partition(spark: SparkSession, table: str, tag: str) -> None:
     # Some catalogs move a partition back to its first folder when it is added again, so look first.
     if not spark.sql(f"SHOW PARTITIONS {table} PARTITION ({BATCH_COLUMN} = '{tag}')").take(1):

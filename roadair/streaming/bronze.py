@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadair.sources.json_values import FIELD_TYPES_DDL, field_types, other_values
 from roadair.sources.landing import CORRUPT, READING_FIELDS, column_of, key_of, parse_lines, read_landing, read_landing_lines, split_lines
-from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_layers, path_exists, register_table
+from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_columns, ensure_layers, path_exists, register_table
 
 BRONZE_META = ("source_path", "line_no", "file_version", "ingested_at")
 RESCUED = "rescued_values"
@@ -74,11 +74,7 @@ def prepare_bronze(spark: SparkSession, layout: Layout) -> None:
     extra = [f for f in fields if f not in READING_FIELDS]
     ddl = BRONZE_DDL + "".join(f", {_quoted(f)} STRING" for f in extra)
     register_table(spark, layout.bronze_table, ddl, layout.data_path("bronze"))
-    current = bronze_fields(spark, layout)
-    missing = [f for f in fields if f.lower() not in {c.lower() for c in current}]
-    if missing:
-        spark.sql(f"ALTER TABLE {layout.bronze_table} ADD COLUMNS ("
-                  + ", ".join(f"{_quoted(f)} STRING" for f in missing) + ")")
+    ensure_columns(spark, layout.bronze_table, {"file_version": "TIMESTAMP", **dict.fromkeys(fields, "STRING")})
     save_fields(spark, layout, bronze_fields(spark, layout))
     layout.created.update({layout.data_path("bronze"), layout.schema_path, layout.checkpoint("bronze_traffic")})
 
@@ -155,8 +151,7 @@ def start_bronze(spark: SparkSession, layout: Layout, landing_root: str, evolve:
     if learn_types:
         register_table(spark, field_types_table(layout), FIELD_TYPES_DDL, layout.data_path("bronze", f"{layout.table}_field_types"))
     if rescue:
-        if RESCUED not in spark.table(layout.bronze_table).columns:
-            spark.sql(f"ALTER TABLE {layout.bronze_table} ADD COLUMNS ({RESCUED} MAP<STRING, STRING>)")
+        ensure_columns(spark, layout.bronze_table, {RESCUED: "MAP<STRING, STRING>"})
         lines = split_lines(read_landing(spark, landing_root, streaming=True, max_files_per_trigger=max_files_per_trigger))
     else:
         lines = read_landing_lines(spark, landing_root, streaming=True, max_files_per_trigger=max_files_per_trigger)

@@ -25,7 +25,7 @@ from roadair.operators.silver import (
     rejected_readings,
     silver_select_sql,
 )
-from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_layers, register_table
+from roadair.sources.layout import BATCH_COLUMN, Layout, append_batch, ensure_columns, ensure_layers, register_table
 from roadair.sources.seen import SeenKeys, by_day
 from roadair.sources.tables import spread
 
@@ -38,6 +38,7 @@ def prepare_silver(spark: SparkSession, layout: Layout, bronze_schema=None) -> N
     """Namespaces and the silver table; with `bronze_schema`, also the quarantine table beside it."""
     ensure_layers(spark, layout)
     register_table(spark, layout.silver_table, f"{SILVER_SCHEMA}, {LINEAGE_SCHEMA}", layout.data_path("silver"))
+    ensure_columns(spark, layout.silver_table, dict(f.split() for f in LINEAGE_SCHEMA.split(", ")))
     layout.created.update({layout.data_path("silver"), layout.checkpoint("silver_traffic")})
     if bronze_schema is not None:
         cols = [f for f in bronze_schema.fields if f.name != BATCH_COLUMN]
