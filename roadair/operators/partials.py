@@ -6,6 +6,8 @@ beyond the decimal's range, so that no reading is left out.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,12 @@ def partial_sums(silver: DataFrame, *keys: str | Column) -> DataFrame:
         F.count(speed).alias("speed_rows"), F.sum(F.col("co2_level_ppm").cast("bigint")).alias("co2_sum"), F.count("co2_level_ppm").alias("co2_n"))
 
 
-def added_up(parts: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partial sums of the same key as one."""
-    total = {name: F.try_sum(name) if name == "speed_sum" else F.sum(name) for name in PARTS}
-    return parts.groupBy(*keys).agg(*[t.cast(SPEED_SUM).alias(n) if n == "speed_sum" else t.alias(n) for n, t in total.items()])
+def added_up(parts: DataFrame, *keys: str | Column, also: Iterable[Column] = ()) -> DataFrame:
+    """Partial sums of the same key as one, with further aggregates beside them."""
+    # Where one part's exact sum is missing because it was too large, so is the sum of all.
+    lost = F.count_if((F.col("speed_n") > 0) & F.col("speed_sum").isNull()) > 0
+    total = {name: F.sum(name) for name in PARTS} | {"speed_sum": F.when(~lost, F.try_sum("speed_sum")).cast(SPEED_SUM)}
+    return parts.groupBy(*keys).agg(*[t.alias(n) for n, t in total.items()], *also)
 
 
 def measures(threshold: float = CO2_THRESHOLD) -> list[Column]:

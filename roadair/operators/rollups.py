@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from roadair.functions.ids import city_of
 from roadair.functions.rounding import decimal_mean, round_ratio
 from roadair.functions.timefmt import utc_day
-from roadair.operators.gold import CO2_THRESHOLD
+from roadair.operators.gold import CO2_THRESHOLD, window_start
+from roadair.operators.partials import added_up, measures, partial_sums
 
 _CO2_SUM = "SUM(CAST(co2_level_ppm AS BIGINT))"
 _CO2_N = "COUNT(co2_level_ppm)"
@@ -30,25 +31,17 @@ def hourly_rollup(silver: DataFrame, threshold: int = CO2_THRESHOLD) -> DataFram
                  F.count_if(F.col("co2_level_ppm") > threshold).alias("alert_readings")))
 
 
-def daily_city_rollup(silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """Per city and UTC day: readings, sensors, vehicles and means over readings, plus alert windows from gold.
+def daily_city_rollup(silver: DataFrame) -> DataFrame:
+    """Per city and UTC day: readings, sensors, vehicles and means over readings, and critical-CO2 windows.
 
-    Ids that do not name a city form their own group with a NULL city.
+    Ids that do not name a city form their own group with a NULL city. Silver is
+    read once: days are made from the sums of the five-minute windows.
     """
-    days = (_timed(silver).select(city_of("sensor_id").alias("city"), utc_day("event_timestamp").alias("day"),
-                                  "sensor_id", "vehicle_count", "average_speed_kmh", "co2_level_ppm")
-            .groupBy("city", "day")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.count_distinct("sensor_id").alias("sensors"),
-                 F.sum("vehicle_count").cast("bigint").alias("total_vehicles"),
-                 decimal_mean("average_speed_kmh", 1).alias("avg_speed_kmh"),
-                 round_ratio(_CO2_SUM, _CO2_N, 0).alias("avg_co2_level")))
-    alerts = (gold.where(F.col("is_critical_co2_alert") == 1)
-              .groupBy(city_of("sensor_id").alias("a_city"), utc_day("window_start").alias("a_day"))
-              .agg(F.count(F.lit(1)).alias("alert_windows")))
-    joined = days.join(alerts, days.city.eqNullSafe(alerts.a_city) & (days.day == alerts.a_day), "left")
-    return joined.select("city", "day", "readings", "sensors", "total_vehicles", "avg_speed_kmh", "avg_co2_level",
-                         F.coalesce("alert_windows", F.lit(0)).cast("bigint").alias("alert_windows"))
+    windows = partial_sums(_timed(silver), "sensor_id", window_start(F.col("event_timestamp")).alias("window_start"))
+    flagged = windows.select("*", *measures()[-1:])
+    days = added_up(flagged, city_of("sensor_id").alias("city"), utc_day("window_start").alias("day"), also=[
+        F.count_distinct("sensor_id").alias("sensors"), F.sum("is_critical_co2_alert").cast("bigint").alias("alert_windows")])
+    return days.select("city", "day", "readings", "sensors", *measures()[:-1], "alert_windows")
 
 
 def city_alert_windows(gold: DataFrame) -> DataFrame:

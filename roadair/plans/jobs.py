@@ -48,8 +48,7 @@ def gold_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and UTC day: readings, sensors, vehicles, means over readings and alert windows."""
-    silver = silver_all(spark, data_dir)
-    return rollups.daily_city_rollup(silver, window_metrics(silver))
+    return rollups.daily_city_rollup(silver_all(spark, data_dir))
 
 
 def co2_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,13 @@ def test_means_are_exact_for_any_number_of_decimals(spark, layout, speeds, mean)
     assert sums.gold_of_grain(spark, layout).first()["avg_speed_kmh"] == mean
 
 
+def test_sums_too_large_to_be_exact_are_not_left_out(spark, layout):
+    sums.prepare_sums(spark, layout)
+    sums.add_sums(spark, layout, silver(spark, [("S", 1, 1, 9e15, None)] * 20_000), "large")
+    sums.add_sums(spark, layout, silver(spark, [("S", 1, 1, 2.0, None)] * 20_000), "small")
+    assert sums.gold_of_grain(spark, layout).first()["avg_speed_kmh"] == pytest.approx(4.5e15)
+
+
 def test_sums_of_waves_equal_gold(spark, layout, sf001):
     everything = jobs.silver_all(spark, sf001)
     parts = [everything.where(F.pmod(F.xxhash64("sensor_id", "event_timestamp"), F.lit(3)) == k) for k in range(3)]
