@@ -149,17 +149,21 @@ class LicenseSearch:
 
         Windows of all classes share their bands: the smallest hash of a long window is that of its parts.
         """
-        found, levels, finer = set(), [], None
-        for group in self.classes:
-            blocks = np.flatnonzero(own % group.largest == 0)
+        found, levels, finer, size = set(), [], np.arange(len(own)), 1
+        groups = {group.largest: group for group in self.classes}
+        while size <= max(groups):
+            blocks = finer if size == 1 else finer[own[finer] % size == 0]
+            first = np.searchsorted(finer, blocks)
+            second = np.minimum(first + 1, np.append(first[1:], len(finer)) - 1)  # a block is made of two of the level below, or one at a text's end
             joined = np.append(rows[blocks[1:]] == rows[blocks[:-1]], False)
-            levels.append((group, blocks, joined, blocks if finer is None else np.searchsorted(finer, blocks)))
-            finer = blocks
+            levels.append((groups.get(size), blocks, joined, first, second))
+            finer, size = blocks, 2 * size
         for band, factor in enumerate(self.factors):
             least = hashes * factor
-            for group, blocks, joined, parts in levels:
-                least = np.minimum.reduceat(least, parts)
-                if band < len(group.minima):
+            for group, blocks, joined, first, second in levels:
+                if len(first) < len(least):
+                    least = np.minimum(least[first], least[second])
+                if group is not None and band < len(group.minima):
                     window = np.where(joined, np.minimum(least, np.append(least[1:], least[-1])), least)
                     for k in np.flatnonzero(np.isin(window, group.minima[band])):
                         for template in group.templates[group.minima[band] == window[k]]:
