@@ -143,10 +143,11 @@ def _later_copies(runs: DataFrame) -> DataFrame:
     own = F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "text_key")
     copied = stored(runs.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1"), "sentence-run-counts")
     limit = max(COMMON_COPIES, runs.count() // 100_000)
-    alike = Window.partitionBy("digest", "digest2")
-    rare = runs.join(copied.where(F.col("times") <= limit), "digest", "left_semi").select("*", F.min(own).over(alike).alias("first"))
     # At most a hundred thousand hashes can each have such a share of all runs.
-    common = runs.join(F.broadcast(copied.where(F.col("times") > limit).select("digest")), "digest")
+    often = F.broadcast(copied.where(F.col("times") > limit).select("digest"))
+    alike = Window.partitionBy("digest", "digest2")
+    rare = runs.join(often, "digest", "left_anti").join(copied, "digest", "left_semi").select("*", F.min(own).over(alike).alias("first"))
+    common = runs.join(often, "digest")
     firsts = common.groupBy("digest", "digest2").agg(F.min(own).alias("first"))
     both = rare.unionByName(common.join(F.broadcast(firsts), ["digest", "digest2"]))
     return both.where(F.col("again") | ~own.eqNullSafe(F.col("first")))
