@@ -19,10 +19,11 @@ import time
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from roadair.sources.landing import landing_versions, parse_lines, read_landing_lines
+from roadair.sources.files import list_files
+from roadair.sources.landing import lines_of_files, parse_lines
 from roadair.sources.layout import Layout, append_batch, child_names, make_path, move_path
 from roadair.sources.seen import SeenKeys, by_hash
-from roadair.streaming.bronze import bronze_fields, prepare_bronze, size_listing
+from roadair.streaming.bronze import bronze_fields, prepare_bronze
 
 
 def known_paths(layout: Layout) -> SeenKeys:
@@ -38,11 +39,9 @@ def ingest_folder(spark: SparkSession, layout: Layout, folder: str, tag: str) ->
 
     Files without a line are known from then on, too. Repeating it changes nothing.
     """
-    size_listing(spark)
     known = known_paths(layout)
-    new = known.unseen(landing_versions(spark, folder).select("source_path"), tag).persist()
-    lines = read_landing_lines(spark, folder).join(new, "source_path", "left_semi")
-    rows = parse_lines(lines, bronze_fields(spark, layout)).withColumn("ingested_at", F.current_timestamp())
+    new = known.unseen(list_files(spark, folder), tag).persist()
+    rows = parse_lines(lines_of_files(new), bronze_fields(spark, layout)).withColumn("ingested_at", F.current_timestamp())
     append_batch(rows, layout.bronze_table, tag)
     known.add(new, tag)
     new.unpersist()

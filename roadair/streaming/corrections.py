@@ -24,7 +24,8 @@ from roadair.operators.gold import WINDOW
 from roadair.operators.revisions import touched_windows
 from roadair.operators.silver import LINEAGE, clean_readings
 from roadair.operators.upsert import merge_gold_windows, run_gold_merge
-from roadair.sources.landing import landing_versions, parse_lines, read_landing_lines
+from roadair.sources.files import list_files
+from roadair.sources.landing import lines_of_files, parse_lines
 from roadair.sources.layout import Layout, append_batch, delete_rows, ensure_layers, make_path, register_table
 from roadair.streaming.bronze import bronze_fields, run_bronze
 from roadair.streaming.silver import run_silver
@@ -37,18 +38,19 @@ def corrected_windows_table(layout: Layout) -> str:
 
 
 def outdated_files(spark: SparkSession, layout: Layout, landing_root: str) -> DataFrame:
-    """Landing files of which bronze holds another version, or no row at all: ``source_path``, ``held_version``.
+    """Landing files of which bronze holds another version, or no row at all, with the ``held_version``.
 
     Run it once bronze has ingested every path; a file without bronze rows had no line then.
     """
     spark.catalog.refreshTable(layout.bronze_table)
     held = spark.table(layout.bronze_table).select("source_path", F.col("file_version").alias("held_version")).distinct()
-    found = landing_versions(spark, landing_root).join(held, "source_path", "left")
-    return found.where(~F.col("file_version").eqNullSafe(F.col("held_version"))).select("source_path", "held_version")
+    found = list_files(spark, landing_root).join(held, "source_path", "left")
+    version = F.when(F.col("bytes") > 0, F.col("file_version"))  # an empty file is as good as none
+    return found.where(~version.eqNullSafe(F.col("held_version")))
 
 
-def _new_version(spark: SparkSession, layout: Layout, landing_root: str, paths: list[str]) -> DataFrame:
-    lines = read_landing_lines(spark, landing_root, paths=paths)
+def _new_version(spark: SparkSession, layout: Layout, files: DataFrame) -> DataFrame:
+    lines = lines_of_files(files.drop("held_version").distinct())
     return parse_lines(lines, bronze_fields(spark, layout)).withColumn("ingested_at", F.current_timestamp())
 
 
@@ -66,12 +68,10 @@ def apply_corrections(spark: SparkSession, layout: Layout, landing_root: str, du
     make_path(spark, folder)  # a stream can follow the empty table, too
     register_table(spark, windows, CORRECTED_DDL, folder)
     outdated = outdated_files(spark, layout, landing_root).persist()
-    # The reader needs the names of the files to read; only overwritten ones and files that were empty are among them.
-    paths = sorted({r.source_path for r in outdated.select("source_path").collect()})
     replaced = 0
-    if paths:
+    if not outdated.isEmpty():
         held = outdated.where(F.col("held_version").isNotNull()).select("source_path", F.col("held_version").alias("file_version"))
-        fresh = _new_version(spark, layout, landing_root, paths).persist()
+        fresh = _new_version(spark, layout, outdated).persist()
         replaced = held.select("source_path").union(fresh.select("source_path")).distinct().count()
         if replaced:
             tag = f"c{time.time_ns():020d}"
