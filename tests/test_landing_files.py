@@ -41,3 +41,17 @@ def test_the_stream_does_not_remember_every_file(spark, scratch):
     assert spark.table(layout.bronze_table).select("source_path").distinct().count() == 300
     remembered = spark.read.text(f"{layout.checkpoint('bronze_traffic')}/sources/0").where("value LIKE '{%'").collect()
     assert 0 < len([json.loads(r.value) for r in remembered]) < 20
+
+
+def test_compaction_opens_the_files_in_many_tasks(spark, scratch):
+    from roadair.plans.medallion import compact_landing
+    _write(f"{scratch}/landing", {f"{n}.json": b"%d\n" % n for n in range(200)})
+    tracker, group = spark.sparkContext.statusTracker(), f"compaction {scratch}"
+    spark.sparkContext.setJobGroup(group, "compaction")
+    assert compact_landing(spark, f"{scratch}/landing", f"{scratch}/out") == 1
+    stages = sorted({s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds})
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    spark.sparkContext.setJobGroup("", "")
+    assert sorted(int(r.value) for r in spark.read.text(f"{scratch}/out").collect()) == list(range(200))
+    # The last stage writes the one file; the stage before it opens all others.
+    assert tasks[-2:] == [4 * spark.sparkContext.defaultParallelism, 1]
