@@ -237,3 +237,12 @@ def test_key_inference_counts_repeated_keys_once(spark, scratch):
     got = {r.field: (r.objects, r.files, r.null_objects, r.nested_objects)
            for r in medallion.infer_landing_schema(spark, layout, landing).collect()}
     assert got == {"a": (2, 1, 1, 0), "b": (2, 1, 0, 1)}
+
+
+def test_key_inference_reads_the_landing_files_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    # Made-up objects; the second file lands after the keys were inferred and saved.
+    _write(landing, {"o/a.json": '{"a": 1}'})
+    stats = medallion.infer_landing_schema(spark, _layout(scratch, "once"), landing)
+    _write(landing, {"o/b.json": '{"a": 1, "later": 2}'})
+    assert [tuple(r) for r in stats.collect()] == [("a", 1, 1, 0, 0)]
